@@ -43,10 +43,10 @@ def merge_snapshot(target: DataFrame, staged: DataFrame, key: str, payload_cols:
     return upsert(target, stamped.select(*target.columns), key)
 
 
-def merge_with_revival(target: DataFrame, staged: DataFrame, key: str, payload_cols: Sequence[str],
-                       batch_id: str, now: datetime, source: str) -> DataFrame:
-    """``merge_snapshot`` for tombstoned tables: a returning key is revived."""
-    stamped = staged.select(
+def stamp_revived(staged: DataFrame, key: str, payload_cols: Sequence[str], batch_id: str, now: datetime,
+                  source: str) -> DataFrame:
+    """Staged rows with load time, batch and source, and a cleared tombstone."""
+    return staged.select(
         key, *payload_cols,
         F.lit(now).cast("timestamp_ntz").alias("_extracted_at"),
         F.lit(source).alias("_source_system"),
@@ -55,6 +55,12 @@ def merge_with_revival(target: DataFrame, staged: DataFrame, key: str, payload_c
         F.lit(None).cast("timestamp_ntz").alias("_deleted_at"),
         F.lit(None).cast("string").alias("_deletion_reason"),
     )
+
+
+def merge_with_revival(target: DataFrame, staged: DataFrame, key: str, payload_cols: Sequence[str],
+                       batch_id: str, now: datetime, source: str) -> DataFrame:
+    """``merge_snapshot`` for tombstoned tables: a returning key is revived."""
+    stamped = stamp_revived(staged, key, payload_cols, batch_id, now, source)
     return upsert(target, stamped.select(*target.columns), key)
 
 
