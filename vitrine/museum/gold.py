@@ -21,6 +21,7 @@ from vitrine.functions import surrogate_key
 from vitrine.museum.fields import AIC, MET
 from vitrine.museum import silver
 from vitrine.operators.dedup import dedup_by_key
+from vitrine.operators.merge import incremental_merge
 from vitrine.operators.union import conform_union
 
 
@@ -203,3 +204,13 @@ def openaccess_catalog(dim_artworks_df: DataFrame, dim_artists_df: DataFrame, fc
     out = (works.join(per_work, on="artwork_id", how="inner")
            .join(artists, on="artist_id", how="left"))
     return out.withColumn("_loaded_at", _now(now)).select(*CATALOG_SCHEMA.names)
+
+
+def fct_artwork_images_incremental(prior: DataFrame, images: DataFrame, dim_artworks_df: DataFrame,
+                                   now: datetime) -> DataFrame:
+    """Incremental refresh of the image fact: rebuilt image rows strictly newer than
+    the prior fact's high-water mark (one mark for both sources) replace prior rows
+    with the same ``image_id`` or are inserted; nothing is deleted. A schema change
+    fails the run."""
+    candidates = fct_artwork_images(images, dim_artworks_df, now)
+    return incremental_merge(prior.select(*FCT_IMAGES_SCHEMA.names), candidates, "image_id", "_extracted_at")
