@@ -265,3 +265,43 @@ def error_histogram(control: DataFrame) -> DataFrame:
             .groupBy(error_class("enrichment_error").alias("error_class"))
             .agg(F.count(F.lit(1)).alias("error_rows")))
 
+
+
+def enrich(control: DataFrame, snapshot: DataFrame, raw: DataFrame, fetcher, batch_ids: list[str],
+           batch_size: int, now: datetime, store) -> tuple:
+    """Drains the worklist in leased batches: claim, fetch, blocks, then control
+    outcomes and assembled objects, until a claim is empty or ``batch_ids`` run out.
+
+    ``fetcher(claimed_ids, batch_id)`` returns final responses (see
+    ``fetch_outcomes``); ``store(df, name)`` writes a table and reads it back, which
+    cuts lineage and keeps a recomputed plan from fetching twice. Each object is
+    tried at most once per call. A failing round frees its leases and re-raises.
+    Returns ``(control, raw, totals)``, totals one row per round.
+    """
+    spark = control.sparkSession
+    tried = spark.createDataFrame([], "object_id bigint")
+    totals = []
+    for number, batch_id in enumerate(batch_ids, start=1):
+        leased = store(claim_batch(control, snapshot, batch_size, batch_id, now, exclude=tried), "control")
+        claimed = store(leased.filter(F.col("claimed_by_batch") == batch_id).select("object_id"), "claimed")
+        if claimed.limit(1).count() == 0:
+            control = leased
+            break
+        try:
+            blocks = store(image_blocks(fetcher(claimed, batch_id)), "blocks")
+            control = store(apply_outcomes(leased, blocks, now), "control")
+            raw = store(assemble_objects(raw, snapshot, blocks, now), "objects")
+        except Exception:
+            store(release_batch(leased, batch_id), "control")
+            raise
+        s = F.col("enrichment_status")
+        totals.append(blocks.agg(F.lit(number).cast("int").alias("batch_no"),
+                                 F.count_distinct("object_id").alias("claimed"),
+                                 F.count_if(s == "done").alias("done"), F.count_if(s == "no_image").alias("no_image"),
+                                 F.count_if(s == "error").alias("error")))
+        tried = tried.unionByName(claimed)
+    out = totals[0] if totals else spark.createDataFrame(
+        [], "batch_no int, claimed bigint, done bigint, no_image bigint, error bigint")
+    for t in totals[1:]:
+        out = out.unionByName(t)
+    return control, raw, out
