@@ -305,3 +305,44 @@ def enrich(control: DataFrame, snapshot: DataFrame, raw: DataFrame, fetcher, bat
     for t in totals[1:]:
         out = out.unionByName(t)
     return control, raw, out
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+FETCH_OUTCOMES_SQL = """
+SELECT object_id, batch_id, attempts, f.http_status, f.retry_after, f.body, f.exception, last_requested_at
+FROM (SELECT object_id, batch_id, COUNT(DISTINCT attempt)::INT AS attempts,
+             arg_max({'http_status': http_status, 'retry_after': retry_after, 'body': body,
+                      'exception': exception}, attempt) AS f,
+             MAX(requested_at) AS last_requested_at
+      FROM (SELECT DISTINCT * FROM met_fetch_attempts) GROUP BY object_id, batch_id)
+"""
+
+ERROR_HISTOGRAM_SQL = """
+WITH e AS (SELECT enrichment_error AS m, regexp_extract(enrichment_error, '^HTTP ([0-9]+)', 1) AS code,
+                  split_part(enrichment_error, ':', 1) AS head
+           FROM met_control WHERE enrichment_status = 'error')
+SELECT CASE
+    WHEN m IS NULL OR m = '' THEN 'none'
+    WHEN starts_with(m, 'HTTP ') AND code <> '' AND starts_with(code, '4') THEN 'http_4xx_' || code
+    WHEN starts_with(m, 'HTTP ') AND code <> '' AND starts_with(code, '5') THEN 'http_5xx_' || code
+    WHEN starts_with(m, 'HTTP ') AND code <> '' THEN 'http_xxx_' || code
+    WHEN starts_with(m, 'HTTP ') THEN 'http_unknown'
+    WHEN starts_with(m, 'ConnectionError') OR starts_with(m, 'ConnectTimeout') THEN 'connect'
+    WHEN contains(head, 'Timeout') THEN 'timeout'
+    WHEN starts_with(m, 'ChunkedEncodingError') THEN 'payload'
+    WHEN starts_with(m, 'ContentDecodingError') OR starts_with(m, 'JSONDecodeError') THEN 'parse'
+    WHEN m = 'max retries exceeded' THEN 'retries_exhausted'
+    ELSE 'other:' || substr(head, 1, 32) END AS error_class,
+  COUNT(*)::BIGINT AS error_rows
+FROM e GROUP BY 1
+"""
+
+RECLAIM_LEASES_SQL = """
+SELECT object_id, enrichment_status, last_enriched_at, metadata_date, has_primary_image, image_status,
+       last_head_check_at,
+       CASE WHEN claimed_at < TIMESTAMP '2026-06-20 11:30:00' THEN NULL ELSE claimed_by_batch END AS claimed_by_batch,
+       CASE WHEN claimed_at < TIMESTAMP '2026-06-20 11:30:00' THEN NULL ELSE claimed_at END AS claimed_at,
+       enrichment_error
+FROM met_control
+"""

@@ -107,3 +107,16 @@ def overlap_summary(met_raw: DataFrame, agents_raw: DataFrame) -> DataFrame:
         "met_distinct_artists", "aic_distinct_artists", "name_overlap",
         percent(F.col("name_overlap"), F.col("met_distinct_artists"), 1).alias("overlap_pct_of_met"),
         percent(F.col("name_overlap"), F.col("aic_distinct_artists"), 1).alias("overlap_pct_of_aic"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+OVERLAP_BY_NAME_SQL = """
+WITH met AS (SELECT DISTINCT upper(trim(split_part(json_extract_string(raw_payload, '$.csv.artist_alpha_sort'), '|', 1)))
+               AS name FROM met_objects_raw
+             WHERE json_extract_string(raw_payload, '$.csv.artist_alpha_sort') IS NOT NULL),
+     aic AS (SELECT DISTINCT upper(trim(json_extract_string(raw_payload, '$.sort_title'))) AS name FROM aic_agents_raw
+             WHERE TRY_CAST(json_extract(raw_payload, '$.is_artist') AS BOOLEAN)
+               AND json_extract_string(raw_payload, '$.sort_title') IS NOT NULL)
+SELECT COUNT(*)::BIGINT AS exact_name_matches FROM met JOIN aic USING (name)
+"""

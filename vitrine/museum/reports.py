@@ -319,3 +319,87 @@ def record_run(log: DataFrame, now: datetime, close_batch: str | None = None, cl
         out = out.unionByName(new)
     return out.select(*log.columns)
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names; each states what the report of the same name returns.
+
+STATUS_BREAKDOWN_SQL = """
+SELECT enrichment_status, COUNT(*)::BIGINT AS rows FROM met_control GROUP BY enrichment_status
+"""
+
+BRONZE_ROW_COUNTS_SQL = """
+SELECT 'aic_artworks' AS table_name, COUNT(*)::BIGINT AS total_rows,
+       COUNT(*) FILTER (WHERE _is_deleted)::BIGINT AS deleted_rows,
+       COUNT(*) FILTER (WHERE NOT _is_deleted)::BIGINT AS active_rows, MAX(_extracted_at) AS last_load
+FROM aic_artworks_raw
+UNION ALL
+SELECT 'aic_agents', COUNT(*)::BIGINT, NULL::BIGINT, COUNT(*)::BIGINT, MAX(_extracted_at) FROM aic_agents_raw
+"""
+
+AGENT_OVERVIEW_SQL = """
+WITH a AS (SELECT TRY_CAST(json_extract(raw_payload, '$.is_artist') AS BOOLEAN) AS is_artist,
+                  TRY_CAST(json_extract(raw_payload, '$.ulan_id') AS DOUBLE) AS ulan FROM aic_agents_raw)
+SELECT COUNT(*)::BIGINT AS total_agents, COUNT(*) FILTER (WHERE is_artist)::BIGINT AS artists,
+       COUNT(*) FILTER (WHERE NOT is_artist)::BIGINT AS non_artists,
+       COUNT(*) FILTER (WHERE ulan > 0)::BIGINT AS has_real_ulan,
+       ROUND((COUNT(*) FILTER (WHERE ulan > 0))::DECIMAL(18, 6) * 100 / NULLIF(COUNT(*), 0), 2)::DOUBLE AS ulan_pct
+FROM a
+"""
+
+SORT_TITLE_FORMATS_SQL = """
+WITH a AS (SELECT json_extract_string(raw_payload, '$.sort_title') AS t FROM aic_agents_raw
+           WHERE TRY_CAST(json_extract(raw_payload, '$.is_artist') AS BOOLEAN))
+SELECT COUNT(*) FILTER (WHERE contains(t, ','))::BIGINT AS has_comma,
+       COUNT(*) FILTER (WHERE t IS NOT NULL AND NOT contains(t, ','))::BIGINT AS no_comma,
+       ROUND((COUNT(*) FILTER (WHERE contains(t, ',')))::DECIMAL(18, 6) * 100 / NULLIF(COUNT(*), 0), 1)::DOUBLE
+         AS comma_pct
+FROM a
+"""
+
+AGENTS_WITH_ULAN_SQL = """
+SELECT agent_id, json_extract_string(raw_payload, '$.title') AS agent_name,
+       TRY_CAST(json_extract(raw_payload, '$.ulan_id') AS BIGINT) AS ulan_id,
+       TRY_CAST(json_extract(raw_payload, '$.birth_date') AS BIGINT) AS birth_year,
+       TRY_CAST(json_extract(raw_payload, '$.death_date') AS BIGINT) AS death_year
+FROM aic_agents_raw WHERE TRY_CAST(json_extract(raw_payload, '$.ulan_id') AS DOUBLE) > 0
+"""
+
+BATCH_PROVENANCE_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY batch_end DESC, _batch_id) AS INT) AS rank, *
+FROM (SELECT _batch_id, _source_system, COUNT(*)::BIGINT AS row_count, MIN(_extracted_at) AS batch_start,
+             MAX(_extracted_at) AS batch_end FROM aic_artworks_raw GROUP BY 1, 2)
+QUALIFY rank <= 5
+"""
+
+ALT_IMAGE_HISTOGRAM_SQL = """
+WITH live AS (SELECT CASE WHEN json_type(raw_payload, '$.alt_image_ids') = 'ARRAY'
+                          THEN json_array_length(raw_payload, '$.alt_image_ids') END AS n
+              FROM aic_artworks_raw WHERE _is_deleted = false)
+SELECT CASE WHEN n = 0 THEN '0_none' WHEN n BETWEEN 1 AND 3 THEN '1-3' WHEN n BETWEEN 4 AND 10 THEN '4-10'
+            ELSE '11+' END AS alt_image_bucket, COUNT(*)::BIGINT AS artworks
+FROM live GROUP BY 1
+"""
+
+RECENT_RUNS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY started_at DESC, log_id DESC) AS INT) AS rank, *
+FROM load_log QUALIFY rank <= 10
+"""
+
+LATEST_CHECKPOINTS_SQL = """
+SELECT run_id, step AS latest_step, status, note, session_id AS last_writer_session, query_tag, updated_at
+FROM run_steps
+QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+                           step DESC NULLS LAST, session_id DESC NULLS LAST) = 1
+"""
+
+MULTI_WRITER_STEPS_SQL = """
+SELECT run_id, step, COUNT(DISTINCT session_id)::BIGINT AS distinct_writer_sessions,
+       list_sort(list_filter(array_agg(DISTINCT session_id), lambda x: x IS NOT NULL)) AS sessions
+FROM run_steps GROUP BY run_id, step HAVING COUNT(DISTINCT session_id) > 1
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS row_count FROM {t}" for t in (
+        "met_csv_rows", "met_control", "met_fetch_attempts", "met_objects_raw", "aic_artworks_raw", "aic_agents_raw",
+        "aic_artwork_docs", "aic_agent_docs", "load_log", "run_steps", "query_history"))
