@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Unicode white space at either end (spaces, tabs, line breaks, no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space (U+2000-U+200A), line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                       + "".join(chr(c) for c in range(0x2000, 0x200B))
+                       + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -14,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Removes Unicode white space at both ends; inner white space and case stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
