@@ -55,10 +55,18 @@ def aic_artist_match_rate(dim_artworks: DataFrame, aic_artworks: DataFrame, min_
     return q.check_match_rate(dims.join(with_artist, on="source_object_id", how="inner"), "artist_id", min_rate)
 
 
+def with_silver_models(tables: dict) -> tuple[dict, list]:
+    """``tables`` plus the Silver models, each persisted once for the checks that
+    read it; returns the tables and the frames to unpersist afterwards."""
+    models = {name: df.persist() for name, df in silver_models(tables).items() if name not in tables}
+    return {**tables, **models}, list(models.values())
+
+
 def declared_suite() -> list:
-    """The declared checks over Silver and Gold, with their severities."""
+    """The declared checks over Silver and Gold, with their severities. Checks read
+    Silver models from the tables when present (see ``with_silver_models``)."""
     def s(tables, name):
-        return silver_models(tables)[name]
+        return tables[name] if name in tables else silver_models(tables)[name]
 
     return [
         q.Check("met_artists_rows", "error",

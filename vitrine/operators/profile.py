@@ -11,20 +11,17 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
     """One row per column: rows, exact null count and approximate distinct count of
     non-null values (HyperLogLog++, relative standard deviation ``rsd``).
 
-    All columns are profiled in one scan with a mergeable sketch per column, so the
-    cost does not depend on how many distinct values a column holds.
+    Rows are unpivoted to ``(column_name, value)`` inside each task and grouped by
+    column, so each task keeps one small sketch per column and shuffles one row
+    per column; one scan profiles every column whatever its cardinality.
     """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(f"__d{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `__n{i}`, `__d{i}`" for i, c in enumerate(columns))
-    return wide.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, nulls, approx_distinct)",
-                           "__rows as rows").select(
-        "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-        F.col("approx_distinct").cast("bigint"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    long = df.select(F.explode(pairs).alias("__kv")).select("__kv.column_name", "__kv.value")
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
 
 
 def percent(part, whole, digits: int) -> F.Column:

@@ -26,7 +26,15 @@ def _tables(spark, base, now):
 def check_suite(spark: SparkSession, base: str, now: datetime = AS_OF, failures_path: str | None = None) -> DataFrame:
     """One report row per declared check; failing rows are stored per check."""
     path = failures_path or scratch_path(spark, "check_failures")
-    return q.run_checks(_tables(spark, base, now), ck.declared_suite(), failures_path=path)
+    tables = _tables(spark, base, now)
+    gold_persisted = [tables[name].persist() for name in ("dim_artists", "dim_artworks")]
+    tables, persisted = ck.with_silver_models(tables)
+    persisted += gold_persisted
+    report = q.run_checks(tables, ck.declared_suite(), failures_path=path)
+    report.write.parquet(f"{path}/_report")
+    for df in persisted:
+        df.unpersist()
+    return spark.read.parquet(f"{path}/_report")
 
 
 def gold_contract_check(spark: SparkSession, base: str, now: datetime = AS_OF) -> DataFrame:

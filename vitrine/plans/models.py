@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.museum import gold, silver
-from vitrine.museum.checks import declared_suite
+from vitrine.museum.checks import declared_suite, with_silver_models
 from vitrine.operators.quality import ContractError, contract_violations, run_checks, schema_mismatches
 from vitrine.plans.params import AS_OF
 from vitrine.session import scratch_path
@@ -145,8 +145,11 @@ def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location:
             "met_control": read_table(spark, base, "met_control"),
             **build.tables,
         }
+        tables, persisted = with_silver_models(tables)
         report = run_checks(tables, declared_suite(), failures_path=f"{location}/_check_failures")
         report.write.parquet(f"{location}/_check_report")
+        for df in persisted:
+            df.unpersist()
         build.checks = spark.read.parquet(f"{location}/_check_report")
         if stop_on_error:
             blocking = build.checks.filter(F.col("blocking")).collect()
