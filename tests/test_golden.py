@@ -276,3 +276,12 @@ def test_apply_outcomes_is_idempotent(spark):
     got = {r["object_id"]: (r["enrichment_status"], r["claimed_by_batch"]) for r in once.collect()}
     assert got == {1: ("done", None), 2: ("pending", None)}
     assert once.columns == CONTROL_COLUMNS
+
+
+def test_head_checks_mark_dead_links(spark):
+    from vitrine.museum.fetch import head_check_urls
+    c = control(spark, [(1, "done", None, None), (2, "done", None, None), (3, "pending", None, None)])
+    urls = spark.createDataFrame([(1, "https://x/ok.jpg"), (2, "https://x/gone.jpg")], "object_id long, image_url string")
+    checks = head_check_urls(urls, lambda row: 404 if "gone" in row["image_url"] else 200, tasks=2)
+    got = {r["object_id"]: (r["image_status"], r["last_head_check_at"]) for r in en.record_head_checks(c, checks, NOW).collect()}
+    assert got == {1: ("ok", NOW), 2: ("dead", NOW), 3: ("unknown", None)}

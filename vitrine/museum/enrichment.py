@@ -346,3 +346,19 @@ SELECT object_id, enrichment_status, last_enriched_at, metadata_date, has_primar
        enrichment_error
 FROM met_control
 """
+
+
+def record_head_checks(control: DataFrame, checks: DataFrame, now: datetime) -> DataFrame:
+    """Writes head-check results into control: image_status 'ok' when every checked
+    URL of the object is alive, 'dead' when any is not (a dead primary image also
+    clears ``has_primary_image``), and the check time. Unchecked rows are unchanged."""
+    per_object = checks.groupBy("object_id").agg(
+        F.count_if(~F.col("alive")).alias("__dead"), F.lit(True).alias("__checked"))
+    j = control.join(per_object, on="object_id", how="left")
+    hit = F.coalesce(F.col("__checked"), F.lit(False))
+    dead = F.col("__dead") > 0
+    return j.withColumns({
+        "image_status": F.when(hit & dead, F.lit("dead")).when(hit, F.lit("ok")).otherwise(F.col("image_status")),
+        "has_primary_image": F.when(hit & dead, F.lit(False)).otherwise(F.col("has_primary_image")),
+        "last_head_check_at": F.when(hit, _ts(now)).otherwise(F.col("last_head_check_at")),
+    }).select(*CONTROL_COLUMNS)

@@ -74,3 +74,27 @@ def fetch_responses(claimed: DataFrame, fetch: Fetch, batch_id: str, max_attempt
                 {"http_status": "Int32", "attempts": "int32"})
 
     return claimed.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
+
+
+HEAD_SCHEMA = "object_id bigint, image_url string, http_status int, alive boolean"
+
+# A head check takes (row as dict) and returns the HTTP status of the URL, or None.
+HeadCheck = Callable[[dict], object]
+
+
+def head_check_urls(urls: DataFrame, check: HeadCheck, tasks: int = 8) -> DataFrame:
+    """Status of each stored image URL from a caller-supplied head check, spread over
+    ``tasks`` tasks; a URL is alive when it answers below 400."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                try:
+                    status = check(row)
+                except Exception:
+                    status = None
+                status = None if status is None else int(status)
+                out.append((row["object_id"], row["image_url"], status, status is not None and status < 400))
+            yield pd.DataFrame(out, columns=["object_id", "image_url", "http_status", "alive"]).astype(
+                {"http_status": "Int32"})
+    return urls.repartition(tasks).mapInPandas(run, HEAD_SCHEMA)
