@@ -11,7 +11,7 @@ def plan_text(df):
 
 def test_department_profile_reads_only_needed_columns(spark, small):
     plan = plan_text(reports.department_profile(spark, small))
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    schemas = [s.rstrip(">").rstrip(".") for s in re.findall(r"ReadSchema: struct<([^\n]*)", plan)]
     assert schemas, plan
     read = {f.split(":")[0] for f in schemas[0].split(",")}
     assert "object_id" in read and "is_public_domain" in read
