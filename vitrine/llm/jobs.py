@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import simhash
+from vitrine.llm import licenses, mixing, simhash
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
 
@@ -13,3 +14,17 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(read_table(spark, base, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """What a corpus mixed to source weights takes of every document, in words."""
+    sizes = materialize(mixing.document_sizes(read_table(spark, base, "documents")), "mix_sizes")
+    targets = mixing.source_targets(sizes)
+    taken = mixing.draw_blocks(sizes, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return mixing.with_targets(sizes, targets).join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+
+
+def license_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The license that every document is, and the licenses that its lines state."""
+    return licenses.scan_licenses(read_table(spark, base, "documents"), licenses.known_licenses(spark))
