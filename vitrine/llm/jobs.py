@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import licenses, mixing, simhash
+from vitrine.llm import licenses, minhash, mixing, rendering, simhash, warc
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -28,3 +28,25 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def license_scan(spark: SparkSession, base: str) -> DataFrame:
     """The license that every document is, and the licenses that its lines state."""
     return licenses.scan_licenses(read_table(spark, base, "documents"), licenses.known_licenses(spark))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of every page."""
+    return rendering.render_pages(read_table(spark, base, "pages"))
+
+
+def edited_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How far each document's fingerprint moves when half of its text is replaced."""
+    return minhash.edited_fingerprints(read_table(spark, base, "documents"))
+
+
+def web_archive(spark: SparkSession, base: str) -> DataFrame:
+    """What the archives hold of every page after writing them and reading them back."""
+    captures = warc.assemble_captures(warc.read_records(warc.write_archives(read_table(spark, base, "pages"))))
+    page_id = F.regexp_extract(F.col("metadata")[0]["fields"], r"page-id: (-?\d+)", 1).cast("long")
+    rows = materialize(captures.select(
+        "record_id", page_id.alias("page_id"), "response.payload_bytes", "response.payload_digest", "response.record_type",
+        F.col("response.refers_to").alias("holder")), "captures")
+    holders = rows.select(F.col("record_id").alias("holder"), F.col("page_id").alias("refers_to"))
+    return rows.join(holders, "holder", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

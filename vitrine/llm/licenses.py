@@ -37,17 +37,29 @@ NOTICES = [
 #: Spellings that mean the same in a license.
 SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("sub license", "sublicense"), ("whilst", "while"),
              ("favour", "favor"), ("honour", "honor"), ("organisation", "organization"), ("authorisation", "authorization"),
-             ("fulfil ", "fulfill "), ("judgement", "judgment"), ("non commercial", "noncommercial"), ("version ", "v"),
-             ("https", "http")]
+             ("fulfil ", "fulfill "), ("judgement", "judgment"), ("non commercial", "noncommercial"), ("https", "http")]
+#: No spelling above changes the first letters of a text, so they can be compared before it is applied.
+FIRST_LETTERS = 3
 
 
-def canonical(text: Column) -> Column:
-    """Lower case without copyright lines, punctuation, repeated space and spelling variants."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©(]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+def plain_lines(text: Column) -> Column:
+    """The text's lines in lower case without punctuation; copyright lines are empty."""
+    def plain(line: Column) -> Column:
+        bare = F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
+        return F.regexp_replace(bare, r"^((copyright )?c [0-9y]|copyright [0-9]|all rights reserved$).*", "")
+    return F.transform(F.split(F.replace(F.lower(text), F.lit("©"), F.lit("(c)")), "\n"), plain)
+
+
+def whole(lines: Column) -> Column:
+    """The plain lines as one text."""
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+
+
+def digest(text: Column) -> Column:
+    """The digest of a plain text with its spellings made equal."""
     for found, used in SPELLINGS:
         text = F.replace(text, F.lit(found), F.lit(used))
-    return F.trim(text)
+    return F.sha2(text, 256)
 
 
 def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
@@ -55,8 +67,8 @@ def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
     without the title in the first line."""
     texts = list(NOTICES)
     for path in sorted(Path(folder or Path(__file__).parent / "license_texts").glob("*.txt")):
-        whole = path.read_text(encoding="utf-8")
-        texts += [(path.stem, whole), (path.stem, whole.partition("\n")[2])]
+        text = path.read_text(encoding="utf-8")
+        texts += [(path.stem, text), (path.stem, text.partition("\n")[2])]
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts])
     return spark.range(1).select(F.explode(rows).alias("r")).select("r.*")
 
@@ -69,11 +81,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     Null, empty and unlicensed texts give null and an empty list. A text that equals two
     known licenses gets the first by name. Further columns of ``docs`` are ignored.
     """
-    digests = known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").groupBy("digest").agg(
-        F.min("license").alias("license"))
-    units = docs.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text"))
-    canonical_units = units.select("doc_id", "line", canonical(F.col("text")).alias("text")).filter("text != ''")
-    found = canonical_units.select("doc_id", "line", F.sha2("text", 256).alias("digest")).join(digests, "digest").groupBy(
+    known = known.select(whole(plain_lines(F.col("text"))).alias("text"), "license").groupBy(
+        digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"), F.min(F.left("text", F.lit(FIRST_LETTERS))).alias("start"))
+    lines = docs.select("doc_id", plain_lines(F.col("text")).alias("lines"))
+    units = lines.select("doc_id", F.posexplode(F.concat(F.array(whole(F.col("lines"))), "lines")).alias("line", "text"))
+    likely = units.join(known.select("start").distinct(), F.left("text", F.lit(FIRST_LETTERS)) == F.col("start"), "left_semi")
+    found = likely.select("doc_id", "line", digest(F.col("text")).alias("digest")).join(known, "digest").groupBy(
         "doc_id").agg(F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),
                       F.array_sort(F.collect_set(F.when(F.col("line") > 0, F.col("license")))).alias("notices"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(

@@ -13,6 +13,8 @@ texts are cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vitrine.llm.words import WORD
@@ -62,6 +64,11 @@ def _uniform(*parts: Column) -> Column:
     return F.xxhash64(*parts).bitwiseAND((1 << 53) - 1) / F.lit(float(1 << 53))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> Column:
     """How many of ``drawn`` items out of ``total`` are among the ``marked`` ones, by inversion.
 
@@ -69,20 +76,28 @@ def _hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) ->
     a double can tell.
     """
     share = marked / F.greatest(total, F.lit(1))
-    mean = drawn * share
-    reach = 10 * F.sqrt(mean * (1 - share)) + 2
-    low = F.greatest(F.lit(0), drawn - (total - marked), F.floor(mean - reach)).cast("long")
-    high = F.least(drawn, marked, F.ceil(mean + reach)).cast("long")
-
-    def following(k: Column, weight: Column) -> Column:
-        return weight * (marked - k) * (drawn - k) / ((k + 1) * (total - marked - drawn + k + 1))
-
-    start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"), low.alias("k"))
-    mass = F.aggregate(F.sequence(low, high), start, lambda s, k: F.struct(
-        following(k, s["weight"]).alias("weight"), (s["sum"] + s["weight"]).alias("sum"), low.alias("k")))["sum"]
-    return F.aggregate(F.sequence(low, high), start, lambda s, k: F.struct(
-        following(k, s["weight"]).alias("weight"), (s["sum"] + s["weight"]).alias("sum"),
-        F.when(s["sum"] + s["weight"] <= u * mass, F.least(k + 1, high)).otherwise(s["k"]).alias("k")))["k"]
+    reach = 10 * F.sqrt(drawn * share * (1 - share)) + 2
+    case = F.struct(
+        F.greatest(F.lit(0), drawn - (total - marked), F.floor(drawn * share - reach)).cast("long").alias("low"),
+        F.least(drawn, marked, F.ceil(drawn * share + reach)).cast("long").alias("high"),
+        marked.alias("marked"), drawn.alias("drawn"), (total - marked - drawn).alias("other"), u.alias("u"))
+
+    def search(c: Column) -> Column:
+        def following(k: Column, weight: Column) -> Column:
+            return weight * (c["marked"] - k) * (c["drawn"] - k) / ((k + 1) * (c["other"] + k + 1))
+
+        counts = F.sequence(c["low"], c["high"])
+        start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"))
+        mass = F.aggregate(counts, start, lambda s, k: F.struct(
+            following(k, s["weight"]).alias("weight"), (s["sum"] + s["weight"]).alias("sum")))["sum"]
+        # the first count whose cumulative weight exceeds the given share of all weight
+        return _let(c["u"] * mass, lambda at: F.aggregate(
+            counts, F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"), c["low"].alias("k")),
+            lambda s, k: F.struct(
+                following(k, s["weight"]).alias("weight"), (s["sum"] + s["weight"]).alias("sum"),
+                F.when(s["sum"] + s["weight"] <= at, F.least(k + 1, c["high"])).otherwise(s["k"]).alias("k")))["k"])
+
+    return _let(case, search)
 
 
 def shard_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS, seed: int = 0) -> DataFrame:
@@ -97,9 +112,9 @@ def shard_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS, seed: int = 0) -
 
         def draw(s: Column, marked: Column) -> Column:
             u = _uniform(F.lit(seed), F.lit(level), F.col("shard"), F.size(s["left"]))
-            k = _hypergeometric(s["rest"], marked, s["need"], u)
-            return F.struct(F.array_append(s["left"], k).alias("left"), (s["rest"] - marked).alias("rest"),
-                            (s["need"] - k).alias("need"))
+            return _let(_hypergeometric(s["rest"], marked, s["need"], u), lambda k: F.struct(
+                F.array_append(s["left"], k).alias("left"), (s["rest"] - marked).alias("rest"),
+                (s["need"] - k).alias("need")))
 
         halves = nodes.withColumn("left", F.aggregate("quota", start, draw)["left"])
         nodes = halves.select("source_no", F.posexplode(F.array(
