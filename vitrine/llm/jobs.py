@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import licenses, minhash, mixing, rendering, simhash, warc
+from vitrine.llm import licenses, minhash, mixing, rendering, simhash, toxicity, warc
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -50,3 +50,12 @@ def web_archive(spark: SparkSession, base: str) -> DataFrame:
     holders = rows.select(F.col("record_id").alias("holder"), F.col("page_id").alias("refers_to"))
     return rows.join(holders, "holder", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxic_documents(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labels."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, read_table(spark, base, "labels").filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
