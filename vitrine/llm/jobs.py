@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import licenses, minhash, mixing, rendering, simhash, toxicity, warc
+from vitrine.llm import language_model, licenses, minhash, mixing, rendering, simhash, toxicity, warc
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -59,3 +59,13 @@ def toxic_documents(spark: SparkSession, base: str, threshold: float = 0.3) -> D
     model = toxicity.fit(docs, read_table(spark, base, "labels").filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability under a language model of four fifths of the documents."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = language_model.train(docs.filter(~held_out))
+    return language_model.score_documents(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
