@@ -74,11 +74,12 @@ def test_empty_table(spark):
 
 
 @pytest.mark.parametrize("block", [5, 2000])
-def test_large_buckets_lose_no_connection(spark, monkeypatch, block):
+@pytest.mark.parametrize("pair", [None, lambda a, b: (a - b).between(-4, 4)])
+def test_large_buckets_lose_no_connection(spark, monkeypatch, block, pair):
     monkeypatch.setattr(buckets, "BLOCK", block)
     rng = random.Random(3)
     items = {i: rng.randrange(200) for i in range(40)}
     keyed = spark.createDataFrame([(i % 2, i, v) for i, v in items.items()], "key long, id long, item long")
-    links = buckets.bucket_links(keyed, lambda a, b: (a - b).between(-4, 4), lambda x, many: abs(many - x) <= 4).collect()
+    links = buckets.bucket_links(keyed, lambda x, many: abs(many - x) <= 4, pair).collect()
     want = components(items, [(a, b) for a, b in combinations(items, 2) if a % 2 == b % 2 and abs(items[a] - items[b]) <= 4])
     assert components(items, [(r["src"], r["dst"]) for r in links]) == want

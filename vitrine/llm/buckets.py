@@ -36,21 +36,19 @@ def spanning_links(ids: np.ndarray, items: np.ndarray, near: Near) -> list[tuple
     return links
 
 
-def bucket_links(keyed: DataFrame, near_pair: Callable[[F.Column, F.Column], F.Column], near: Near) -> DataFrame:
+def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.Column], F.Column] | None = None) -> DataFrame:
     """``(src, dst)`` links from rows ``(key, id, item)`` with distinct (key, id).
 
-    ``near_pair`` states the test as a column expression, ``near`` as a numpy function of
-    one item and an array of items; both must agree.
+    ``near`` tests one item against an array of items. ``near_pair`` may state the same test
+    as a column expression, which then decides buckets of two.
     """
     row = F.struct("id", "item")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(row).alias("x"), F.max(row).alias("y"))
-    shared = sizes.filter("n > 1")
-    pairs = (shared.filter("n = 2").filter(near_pair(F.col("x.item"), F.col("y.item")))
-             .select(F.col("x.id").alias("src"), F.col("y.id").alias("dst")))
+    ends = [F.min(row).alias("x"), F.max(row).alias("y")] if near_pair else []
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), *ends).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    large = (keyed.join(shared.filter("n > 2").select("key", blocks.alias("blocks")), "key")
+    large = (keyed.join(shared.filter("n > 2" if near_pair else "n > 1").select("key", blocks.alias("blocks")), "key")
              .withColumn("own", own).withColumn("other", other)
              # one block is searched alone; of several, each is searched together with each other one
              .filter("blocks = 1 or own != other")
@@ -66,7 +64,15 @@ def bucket_links(keyed: DataFrame, near_pair: Callable[[F.Column, F.Column], F.C
 
     found = (large.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
              .mapInArrow(search, schema))
-    return pairs.unionByName(found).distinct()
+    if near_pair:
+        found = found.unionByName(shared.filter("n = 2").filter(near_pair(F.col("x.item"), F.col("y.item"))).select(
+            F.col("x.id").alias("src"), F.col("y.id").alias("dst")))
+    return found.distinct()
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows; meant for written, narrow tables."""
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
                                                  ["key", "id", "item"])
 
     keyed = distinct.mapInArrow(keys, "key long, id long, item long")
-    links = bucket_links(keyed, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS, _near)
+    links = bucket_links(keyed, _near, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
     groups = connected_components(links).withColumnRenamed("node", "id")
     named = distinct.join(groups, "id", "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
