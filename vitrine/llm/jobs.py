@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import language_model, licenses, minhash, mixing, rendering, simhash, toxicity, warc
+from vitrine.llm import decontamination, language_model, licenses, lines, minhash, mixing, rendering, simhash, toxicity, warc
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -69,3 +69,13 @@ def model_scores(spark: SparkSession, base: str) -> DataFrame:
     return language_model.score_documents(model, docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return decontamination.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that an earlier place in the corpus holds already."""
+    return lines.drop_repeated_lines(read_table(spark, base, "documents")).select("doc_id", "removed_lines", "text")
