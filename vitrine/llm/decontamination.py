@@ -143,11 +143,13 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, rank: int = RANK, rounds
             yield pa.RecordBatch.from_pydict({"part": [int(np.abs(total).sum()) % 8], "sums": [total.tobytes()]})
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
+            total = None
             for batch in batches:
                 for sums in batch.column("sums"):
-                    total += np.frombuffer(sums.as_py(), np.float32).reshape(total.shape)
-            yield pa.RecordBatch.from_pydict({"part": [0], "sums": [total.tobytes()]})
+                    own = np.frombuffer(sums.as_py(), np.float32)
+                    total = own if total is None else total + own
+            if total is not None:  # at most eight tasks have rows
+                yield pa.RecordBatch.from_pydict({"part": [0], "sums": [total.tobytes()]})
 
         kind = "part long, sums binary"
         sums = docs.select("text").mapInArrow(multiply, kind).repartition(8, "part").mapInArrow(add, kind).collect()
