@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from vitrine.llm.buckets import broadcast_if_small, bucket_links
 from vitrine.llm.sequences import similarity
-from vitrine.llm.words import shingle_hashes, split_words, text_blocks
+from vitrine.llm.words import mix, shingle_hashes, split_words, text_blocks
 from vitrine.operators.graph import connected_components
 from vitrine.session import materialize
 
@@ -39,6 +39,11 @@ def simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each word with the word after it; single words would make all lines of common words alike."""
+    return mix(hashes * np.uint64(0x9FB21C651E98DF25) + np.roll(hashes, -1))
+
+
 def line_marks(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, line, words, mark)`` of every line with a word: a hash of its words and its SimHash."""
 
@@ -60,7 +65,7 @@ def line_marks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)).take(pa.array(owner)),
                     pa.array((line[begin] - text_start[owner]).astype(np.int32)), pa.array(whole.view(np.int64)),
-                    pa.array(size.astype(np.int32)), pa.array(simhashes(found.hashes, begin))],
+                    pa.array(size.astype(np.int32)), pa.array(simhashes(_pairs(found.hashes), begin))],
                     ["doc_id", "line_no", "line", "words", "mark"])
 
     return docs.select("doc_id", "text").mapInArrow(mark, "doc_id long, line_no int, line long, words int, mark long")
