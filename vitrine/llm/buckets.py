@@ -40,10 +40,11 @@ def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.
     """``(src, dst)`` links from rows ``(key, id, item)`` with distinct (key, id).
 
     ``near`` tests one item against an array of items. ``near_pair`` may state the same test
-    as a column expression, which then decides buckets of two.
+    as a column expression, the same for either order, which then decides buckets of two.
     """
-    row = F.struct("id", "item")
-    ends = [F.min(row).alias("x"), F.max(row).alias("y")] if near_pair else []
+    # in a bucket of two, the least and greatest values are those of both rows
+    ends = [F.min("id").alias("low_id"), F.max("id").alias("high_id"),
+            F.min("item").alias("low_item"), F.max("item").alias("high_item")] if near_pair else []
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), *ends).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -65,8 +66,8 @@ def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.
     found = (large.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
              .mapInArrow(search, schema))
     if near_pair:
-        found = found.unionByName(shared.filter("n = 2").filter(near_pair(F.col("x.item"), F.col("y.item"))).select(
-            F.col("x.id").alias("src"), F.col("y.id").alias("dst")))
+        found = found.unionByName(shared.filter("n = 2").filter(near_pair(F.col("low_item"), F.col("high_item"))).select(
+            F.col("low_id").alias("src"), F.col("high_id").alias("dst")))
     return found.distinct()
 
 
