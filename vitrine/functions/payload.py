@@ -18,3 +18,8 @@ def is_missing(variant: Column | str, path: str, blank_counts: bool = False) ->
     if blank_counts:
         missing = missing | (value == "")
     return missing
+
+
+#: Options of ``to_json`` that keep null fields and all six digits of a timestamp's seconds.
+JSON_EXACT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vitrine.functions.payload import JSON_EXACT
 from vitrine.functions import error_class, http_error_message, text_bool
 from vitrine.museum.fields import CONTROL_COLUMNS, CSV_FIELDS, MET
 from vitrine.operators.dedup import dedup_by_key
@@ -191,7 +192,7 @@ def assemble_objects(raw: DataFrame, snapshot: DataFrame, done_blocks: DataFrame
         F.struct(F.lit(MET).alias("source_system"), F.col("_extracted_at").alias("csv_loaded_at"),
                  _ts(now).alias("enriched_at"), F.col("batch_id")).alias("_meta"))
     staged = joined.select(
-        "object_id", F.to_json(payload, {"ignoreNullFields": "false"}).alias("raw_payload"),
+        "object_id", F.to_json(payload, JSON_EXACT).alias("raw_payload"),
         _ts(now).alias("_extracted_at"), F.lit(MET).alias("_source_system"), F.col("batch_id").alias("_batch_id"))
     return upsert(raw, staged, "object_id")
 

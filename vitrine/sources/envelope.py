@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
+from vitrine.functions.payload import JSON_EXACT
+
 
 def to_envelope(df: DataFrame, key: str, source: str, batch_id: str, now: datetime,
                 key_name: str = "key") -> DataFrame:
@@ -14,7 +16,7 @@ def to_envelope(df: DataFrame, key: str, source: str, batch_id: str, now: dateti
     YYYY-MM-DD and timestamps as ISO-8601 text."""
     return df.select(
         F.col(key).alias(key_name),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("raw_payload"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_EXACT).alias("raw_payload"),
         F.lit(now).cast("timestamp_ntz").alias("_extracted_at"),
         F.lit(source).alias("_source_system"), F.lit(batch_id).alias("_batch_id"))
 

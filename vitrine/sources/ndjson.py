@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vitrine.functions.payload import JSON_EXACT
+
 
 def write_ndjson(df: DataFrame, path: str, rows_per_file: int = 5000, json_cols: Sequence[str] = ()) -> DataFrame:
     """Writes one JSON object per row to gzip text files of at most ``rows_per_file``
@@ -13,7 +15,7 @@ def write_ndjson(df: DataFrame, path: str, rows_per_file: int = 5000, json_cols:
     ``json_cols`` (JSON text) are nested as JSON values. Returns one row per file
     with its line count, read back from what was written."""
     cols = [F.try_parse_json(F.col(c)).alias(c) if c in json_cols else F.col(c) for c in df.columns]
-    lines = df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value"))
+    lines = df.select(F.to_json(F.struct(*cols), JSON_EXACT).alias("value"))
     (lines.write.mode("errorifexists").option("compression", "gzip")
      .option("maxRecordsPerFile", rows_per_file).text(path))
     return ndjson_file_counts(df.sparkSession, path)
