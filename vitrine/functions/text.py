@@ -27,11 +27,15 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(strip_unicode(c), F.lit(""))
 
 
+def decimal_number(c: Column | str) -> Column:
+    """Decimal text, perhaps with an exponent, as an exact number; other text, such as '12d', is null."""
+    text = strip_unicode(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("decimal(38,18)"))
+
+
 def parse_truncated_int(c: Column | str) -> Column:
-    """Text read as a finite decimal number and truncated toward zero; else null."""
-    number = strip_unicode(c).try_cast("double")
-    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    return F.when(finite, number.try_cast("bigint"))
+    """Text read as a decimal number and truncated toward zero; else null."""
+    return decimal_number(c).try_cast("bigint")
 
 
 def lenient_flag(c: Column | str) -> Column:
