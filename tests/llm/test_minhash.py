@@ -33,3 +33,28 @@ def test_fingerprints_and_edits(spark):
     assert got[1]["fingerprint"] == got[1003]["fingerprint"] == got[1004]["fingerprint"] != got[8]["fingerprint"]
     assert minhash.edited_fingerprints(docs.limit(0)).count() == 0
     assert minhash.edited_fingerprints(docs.filter("doc_id = 1")).first()["near_next"] == 1
+
+
+def test_near_copies_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([6, 60, 300]))]
+        texts += [" ".join(words), " ".join(words)]
+        for _ in range(4):
+            words = list(words)
+            for _ in range(rng.choice([1, 2, 6])):
+                words[rng.randrange(len(words))] = f"x{rng.randrange(5000)}"
+            texts.append(" ".join(words))
+    texts += [None, "", "one", "one"]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if jaccard(texts[i], texts[j]) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, item string").repartition(5)
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_copies(docs).collect()}
+    assert got == dict(enumerate(group))
+    assert len(set(group)) < len(texts) - 12
+    assert minhash.near_copies(docs.limit(0)).count() == 0

@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from vitrine.llm.words import BLOCK_BYTES, shingle_hashes, split_words, text_blocks
+from vitrine.llm.buckets import bucket_links
+from vitrine.llm.words import BLOCK_BYTES, mix, shingle_hashes, split_words, text_blocks
+from vitrine.operators.graph import connected_components
+from vitrine.session import materialize
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -116,3 +119,58 @@ def _compared(pairs: list[tuple], size: int) -> pa.RecordBatch:
         "doc_id": [p[0][0] for p in pairs], "n_chars": lengths, "edited_sha256": [hashlib.sha256(t).hexdigest() for t in edited],
         "fingerprint": [_text(s) for s in own], "edited_fingerprint": [_text(s) for s in changed],
         "near_edited": likeness(own, changed), "near_next": likeness(own, other)})
+
+
+def _shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
+    words = split_words(texts)
+    return [np.unique(shingle_hashes(words.hashes[lo:hi], size)) for lo, hi in zip(words.offsets[:-1], words.offsets[1:])]
+
+
+def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, component_id)``: documents connected by shingle sets with a Jaccard similarity
+    of ``threshold`` or more share the smallest doc_id among them.
+
+    Texts with the same set count as one. Others are candidates when four minima in a row agree
+    somewhere, which at 0.8 fails for one pair in twenty million, and their signatures are alike;
+    the whole sets then decide. Null counts as empty; texts without words are copies of each
+    other; an empty table gives no rows; other columns are ignored.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_blocks(batch):
+                sets = [int(mix(s).sum(dtype=np.uint64)) for s in _shingle_sets(texts, size)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(texts)), pa.array(np.array(sets, np.uint64).view(np.int64)),
+                     pa.array([(s & 0xFFFF).astype("<u2").tobytes() for s in signatures(texts, size)], pa.binary())],
+                    ["doc_id", "shingles", "signature"])
+
+    def alike(one: bytes, many: np.ndarray) -> np.ndarray:
+        rows = np.frombuffer(b"".join(many), "<u2").reshape(len(many), PERMUTATIONS)
+        # the estimate is off by 0.15 for one pair in 40,000
+        return likeness(rows, np.frombuffer(one, "<u2")) >= threshold - 0.15
+
+    def same(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+        common = np.array([len(np.intersect1d(one, x, assume_unique=True)) for x in many])
+        return common >= threshold * (len(one) + np.array([len(x) for x in many]) - common)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_blocks(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(first, len(texts)) for c in ("key", "id")),
+                     pa.array([s.view(np.int64) for s in _shingle_sets(texts, size)], pa.list_(pa.int64()))], ["key", "id", "item"])
+
+    marks = materialize(docs.select("doc_id", "text").mapInArrow(mark, "doc_id long, shingles long, signature binary"), "signatures")
+    distinct = materialize(marks.groupBy("shingles").agg(
+        F.min("doc_id").alias("id"), F.min("signature").alias("item")), "distinct_signatures")
+    width = 2 * BAND_ROWS
+    bands = F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1)),
+                        lambda band: F.xxhash64(band, F.col("item").substr(band * width + 1, F.lit(width))))
+    likely = connected_components(bucket_links(distinct.select(F.explode(bands).alias("key"), "id", "item").distinct(), alike))
+    texts = docs.select("doc_id", "text").join(likely.withColumnRenamed("node", "doc_id"), "doc_id").select(
+        F.col("component").alias("key"), F.col("doc_id").alias("id"), "text")
+    found = bucket_links(materialize(texts.mapInArrow(sets, "key long, id long, item array<long>"), "shingle_sets"), same)
+    named = distinct.join(connected_components(found).withColumnRenamed("node", "id"), "id", "left").select(
+        "shingles", F.coalesce("component", "id").alias("component_id"))
+    return marks.join(named, "shingles").select("doc_id", "component_id")
