@@ -280,8 +280,12 @@ def test_apply_outcomes_is_idempotent(spark):
 
 def test_head_checks_mark_dead_links(spark):
     from vitrine.museum.fetch import head_check_urls
-    c = control(spark, [(1, "done", None, None), (2, "done", None, None), (3, "pending", None, None)])
-    urls = spark.createDataFrame([(1, "https://x/ok.jpg"), (2, "https://x/gone.jpg")], "object_id long, image_url string")
+    c = control(spark, [(1, "done", None, None), (2, "done", None, None), (3, "pending", None, None), (4, "done", None, None)])
+    c = c.withColumn("has_primary_image", F.lit(True))
+    urls = spark.createDataFrame(
+        [(1, "primary", "https://x/ok.jpg"), (2, "primary", "https://x/gone.jpg"), (4, "primary", "https://x/4.jpg"),
+         (4, "additional", "https://x/gone4.jpg")], "object_id long, image_type string, image_url string")
     checks = head_check_urls(urls, lambda row: 404 if "gone" in row["image_url"] else 200, tasks=2)
-    got = {r["object_id"]: (r["image_status"], r["last_head_check_at"]) for r in en.record_head_checks(c, checks, NOW).collect()}
-    assert got == {1: ("ok", NOW), 2: ("dead", NOW), 3: ("unknown", None)}
+    got = {r["object_id"]: (r["image_status"], r["has_primary_image"], r["last_head_check_at"])
+           for r in en.record_head_checks(c, checks, NOW).collect()}
+    assert got == {1: ("ok", True, NOW), 2: ("dead", False, NOW), 3: ("unknown", True, None), 4: ("dead", True, NOW)}

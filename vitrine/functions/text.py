@@ -27,6 +27,13 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(strip_unicode(c), F.lit(""))
 
 
+def upper_simple(c: Column | str) -> Column:
+    """Upper case, character by character; one without a single upper-case character, such as 'ß', stays."""
+    text = _col(c)
+    each = F.transform(F.split(text, ""), lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.array_join(each, "")).otherwise(F.upper(text))
+
+
 def decimal_number(c: Column | str) -> Column:
     """Decimal text, perhaps with an exponent, as an exact number; other text, such as '12d', is null."""
     text = strip_unicode(c)

@@ -74,8 +74,7 @@ def claim_batch(control: DataFrame, snapshot: DataFrame, n: int, batch_id: str,
     """Stamps ``batch_id`` and ``now`` as the lease of the ``n`` best-ranked worklist
     rows (optionally of one department, and skipping ids in ``exclude``).
 
-    The claim is a top-``n`` (bounded by the parameter), so it is broadcast back to
-    the control table; status is never changed by claiming.
+    Status is never changed by claiming.
     """
     rows = worklist_rows(control, snapshot)
     if department is not None:
@@ -83,7 +82,7 @@ def claim_batch(control: DataFrame, snapshot: DataFrame, n: int, batch_id: str,
     if exclude is not None:
         rows = rows.join(exclude.select("object_id"), on="object_id", how="left_anti")
     claimed = rows.orderBy(*worklist_order()).limit(n).select("object_id", F.lit(True).alias("__claimed"))
-    out = control.join(F.broadcast(claimed), on="object_id", how="left")
+    out = control.join(claimed, on="object_id", how="left")
     hit = F.coalesce(F.col("__claimed"), F.lit(False))
     return out.withColumns({
         "claimed_by_batch": F.when(hit, F.lit(batch_id)).otherwise(F.col("claimed_by_batch")),
@@ -354,12 +353,13 @@ def record_head_checks(control: DataFrame, checks: DataFrame, now: datetime) ->
     URL of the object is alive, 'dead' when any is not (a dead primary image also
     clears ``has_primary_image``), and the check time. Unchecked rows are unchanged."""
     per_object = checks.groupBy("object_id").agg(
-        F.count_if(~F.col("alive")).alias("__dead"), F.lit(True).alias("__checked"))
+        F.count_if(~F.col("alive")).alias("__dead"),
+        F.count_if(~F.col("alive") & (F.col("image_type") == "primary")).alias("__dead_primary"), F.lit(True).alias("__checked"))
     j = control.join(per_object, on="object_id", how="left")
     hit = F.coalesce(F.col("__checked"), F.lit(False))
     dead = F.col("__dead") > 0
     return j.withColumns({
         "image_status": F.when(hit & dead, F.lit("dead")).when(hit, F.lit("ok")).otherwise(F.col("image_status")),
-        "has_primary_image": F.when(hit & dead, F.lit(False)).otherwise(F.col("has_primary_image")),
+        "has_primary_image": F.when(hit & (F.col("__dead_primary") > 0), F.lit(False)).otherwise(F.col("has_primary_image")),
         "last_head_check_at": F.when(hit, _ts(now)).otherwise(F.col("last_head_check_at")),
     }).select(*CONTROL_COLUMNS)

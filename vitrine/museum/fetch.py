@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,24 +25,32 @@ RESPONSE_SCHEMA = ("object_id bigint, batch_id string, attempts int, http_status
 Fetch = Callable[[dict, int], tuple]
 
 
-def _retry_wait(retry_after, cap: float) -> float:
+#: Longest pause, in seconds, before a try for which the service named no time.
+MAX_BACKOFF = 60.0
+
+
+def retry_wait(retry_after: str | None, attempt: int, now: float) -> float:
+    """Seconds to wait after try number ``attempt``: what Retry-After asks, given in seconds
+    or as an HTTP date, else 1, 2, 4 and so on up to ``MAX_BACKOFF``."""
+    text = str(retry_after).strip()
+    if text.isdecimal():
+        return float(text)
     try:
-        return min(float(retry_after), cap)
-    except (TypeError, ValueError):
-        return 0.0
+        return max(0.0, parsedate_to_datetime(text).timestamp() - now)
+    except ValueError:
+        return min(2.0 ** (attempt - 1), MAX_BACKOFF)
 
 
-def fetch_responses(claimed: DataFrame, fetch: Fetch, batch_id: str, max_attempts: int = 8, tasks: int = 8,
-                    requests_per_second: float | None = None, max_wait: float = 60.0,
-                    clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+def fetch_responses(claimed: DataFrame, fetch: Fetch, batch_id: str | None = None, max_attempts: int = 8, tasks: int = 8,
+                    requests_per_second: float | None = None,
+                    clock: Callable[[], float] = time.time, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One final response per claimed object after up to ``max_attempts`` tries.
 
-    Retryable statuses and raised requests are tried again; a Retry-After header
-    delays the next try (capped at ``max_wait`` seconds). ``requests_per_second`` is
-    the budget of the whole job; each of the ``tasks`` tasks keeps
-    ``max(budget / tasks, 1)`` requests per second.
+    Retryable statuses and raised requests are tried again; the pause before is
+    that of ``retry_wait``. ``requests_per_second`` is the budget of the whole job, shared
+    evenly by its ``tasks`` tasks. Without ``batch_id`` each row's own ``claimed_by_batch`` is kept.
     """
-    per_task = None if requests_per_second is None else max(requests_per_second / tasks, 1.0)
+    per_task = None if requests_per_second is None else requests_per_second / tasks
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -64,10 +73,8 @@ def fetch_responses(claimed: DataFrame, fetch: Fetch, batch_id: str, max_attempt
                     if status is not None and status not in RETRYABLE_STATUSES:
                         break
                     if attempt < max_attempts:
-                        pause = _retry_wait(retry_after, max_wait)
-                        if pause:
-                            sleep(pause)
-                out.append((row["object_id"], batch_id, attempt, status, retry_after, body, exc,
+                        sleep(retry_wait(retry_after, attempt, clock()))
+                out.append((row["object_id"], batch_id or row["claimed_by_batch"], attempt, status, retry_after, body, exc,
                             pd.Timestamp.utcnow().tz_localize(None)))
             yield pd.DataFrame(out, columns=["object_id", "batch_id", "attempts", "http_status", "retry_after",
                                              "body", "exception", "last_requested_at"]).astype(
@@ -76,7 +83,7 @@ def fetch_responses(claimed: DataFrame, fetch: Fetch, batch_id: str, max_attempt
     return claimed.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
 
 
-HEAD_SCHEMA = "object_id bigint, image_url string, http_status int, alive boolean"
+HEAD_SCHEMA = "object_id bigint, image_type string, image_url string, http_status int, alive boolean"
 
 # A head check takes (row as dict) and returns the HTTP status of the URL, or None.
 HeadCheck = Callable[[dict], object]
@@ -94,7 +101,7 @@ def head_check_urls(urls: DataFrame, check: HeadCheck, tasks: int = 8) -> DataFr
                 except Exception:
                     status = None
                 status = None if status is None else int(status)
-                out.append((row["object_id"], row["image_url"], status, status is not None and status < 400))
-            yield pd.DataFrame(out, columns=["object_id", "image_url", "http_status", "alive"]).astype(
+                out.append((row["object_id"], row["image_type"], row["image_url"], status, status is not None and status < 400))
+            yield pd.DataFrame(out, columns=["object_id", "image_type", "image_url", "http_status", "alive"]).astype(
                 {"http_status": "Int32"})
     return urls.repartition(tasks).mapInPandas(run, HEAD_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from vitrine.functions.payload import json_field
+from vitrine.functions.text import upper_simple
 from vitrine.operators.profile import percent
 from vitrine.operators.rank import top_k
 
@@ -33,7 +34,7 @@ def _aic(agents_raw: DataFrame) -> DataFrame:
 
 def norm_name(c) -> F.Column:
     """Upper-cased, space-trimmed name for exact cross-source comparison."""
-    return F.upper(F.trim(c))
+    return upper_simple(F.trim(c))
 
 
 def first_token(c) -> F.Column:
@@ -42,7 +43,7 @@ def first_token(c) -> F.Column:
 
 def met_names(met_raw: DataFrame) -> DataFrame:
     return (_met(met_raw).filter(F.col("artist_alpha_sort").isNotNull())
-            .select(F.upper(first_token(F.col("artist_alpha_sort"))).alias("name")).distinct())
+            .select(upper_simple(first_token(F.col("artist_alpha_sort"))).alias("name")).distinct())
 
 
 def aic_names(agents_raw: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def overlap_by_name(met_raw: DataFrame, agents_raw: DataFrame) -> DataFrame:
 def overlap_by_name_birth(met_raw: DataFrame, agents_raw: DataFrame) -> DataFrame:
     """Matching (name, birth year text) pairs across the two sources."""
     met = (_met(met_raw).filter(F.col("artist_alpha_sort").isNotNull() & F.col("artist_begin_date").isNotNull())
-           .select(F.upper(first_token(F.col("artist_alpha_sort"))).alias("name"),
+           .select(upper_simple(first_token(F.col("artist_alpha_sort"))).alias("name"),
                    first_token(F.col("artist_begin_date")).alias("birth")).distinct())
     aic = (_aic(agents_raw).filter((F.col("is_artist") == F.lit(True)) & F.col("sort_title").isNotNull()
                                    & F.col("birth_date").isNotNull())
@@ -86,7 +87,7 @@ def overlap_candidates(met_raw: DataFrame, agents_raw: DataFrame, n: int = 20) -
            .select(norm_name(F.col("sort_title")).alias("name"), F.col("birth_date").cast("string").alias("aic_birth"),
                    F.col("death_date").cast("string").alias("aic_death")).distinct())
     met = (_met(met_raw).filter(F.col("artist_alpha_sort").isNotNull())
-           .select(F.upper(first_token(F.col("artist_alpha_sort"))).alias("name"),
+           .select(upper_simple(first_token(F.col("artist_alpha_sort"))).alias("name"),
                    first_token(F.col("artist_begin_date")).alias("met_birth")).distinct())
     pairs = aic.join(met, on="name", how="inner").select(
         F.col("name").alias("aic_sort_title"), F.col("name").alias("met_alpha_sort"), "aic_birth", "met_birth",

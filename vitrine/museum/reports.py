@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, functions as F
 
+from vitrine.functions.text import decimal_number
 from vitrine.functions import reads_true
 from vitrine.functions.payload import is_missing, json_field
 from vitrine.museum.enrichment import department_priority
@@ -57,9 +58,8 @@ def culture_period_profile(snapshot: DataFrame, min_rows: int = 200, n: int = 50
 def century_histogram(snapshot: DataFrame) -> DataFrame:
     """Objects and public-domain objects per century of the begin year; years that
     are not numbers are dropped. -50 falls in -100."""
-    year = F.col("object_begin_date").try_cast("double")
-    finite = year.isNotNull() & ~F.isnan(year) & (F.abs(year) != F.lit(float("inf")))
-    return (snapshot.filter(finite)
+    year = decimal_number("object_begin_date").cast("double")
+    return (snapshot.filter(year.isNotNull())
             .groupBy((F.floor(year / 100) * 100).cast("bigint").alias("century_start"))
             .agg(F.count(F.lit(1)).alias("objects"), F.count_if(_pd()).alias("public_domain")))
 

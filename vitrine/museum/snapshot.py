@@ -48,8 +48,6 @@ def file_order(rows: DataFrame) -> list[str]:
 
 def load_time_of(files: Sequence[str], load_times: Sequence[datetime]) -> Column:
     """Column giving each row's load time from its file's position in name order."""
-    if len(load_times) < len(files):
-        raise ValueError(f"{len(files)} files need as many load times, got {len(load_times)}")
     expr = None
     for name, when in zip(files, load_times):
         cond = F.col("source_file") == name
@@ -58,6 +56,11 @@ def load_time_of(files: Sequence[str], load_times: Sequence[datetime]) -> Column
     return expr
 
 
+def pad_load_times(load_times: Sequence[datetime], n: int, now: datetime) -> list[datetime]:
+    """A load time for each of ``n`` files; those without a given one are loaded ``now``."""
+    return [*load_times, *[now] * (n - len(load_times))][:n]
+
+
 def last_per_id(normalized: DataFrame) -> DataFrame:
     """Within each file, the row with the greatest line number per id."""
     return dedup_by_key(normalized, ["source_file", "object_id"], [F.col("line_no").desc()])

@@ -11,7 +11,7 @@ from vitrine.museum import aic
 from vitrine.museum.fields import AIC, MET
 from vitrine.museum.reports import record_run
 from vitrine.plans.params import AS_OF
-from vitrine.session import scratch_path
+from vitrine.session import materialize, scratch_path
 from vitrine.sources import envelope
 from vitrine.sources.json_docs import parse_json_documents
 from vitrine.sources.ndjson import write_ndjson
@@ -54,7 +54,7 @@ def aic_agents_load(spark: SparkSession, base: str, batch_id: str = DUMP_BATCH,
     """Agent Bronze after upserting the newest agent dump; agents are never deleted."""
     bronze = read_table(spark, base, "aic_agents_raw")
     staged = aic.staged_documents(read_table(spark, base, "aic_agent_docs"), "agent_id")
-    return aic.load_agents(bronze, staged, batch_id, now)
+    return materialize(aic.load_agents(bronze, staged, batch_id, now), "aic_agents_raw")
 
 
 def aic_load_counts(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
@@ -70,13 +70,16 @@ def aic_load_counts(spark: SparkSession, base: str, limit: int | None = None) ->
 
 
 def bronze_append(spark: SparkSession, base: str, batch_id: str = "aic-append-01", now: datetime = AS_OF,
-                  source: str = AIC) -> DataFrame:
-    """Agent Bronze with every valid document of the newest agent dump appended."""
+                  source: str = AIC, location: str | None = None) -> DataFrame:
+    """Agent Bronze with every valid document of the newest agent dump appended. The new rows
+    are written as further files, to ``location`` or a new folder; old files stay as they are."""
     bronze = read_table(spark, base, "aic_agents_raw")
     docs = parse_json_documents(read_table(spark, base, "aic_agent_docs")).select(
         F.col("id").alias("agent_id"), F.col("doc"))
     new = envelope.stamp_envelope(docs, "agent_id", "doc", source, batch_id, now)
-    return envelope.append_bronze(bronze, new)
+    location = location or scratch_path(spark, "aic_agents_appended")
+    envelope.write_append(new.select(*bronze.columns), location)
+    return envelope.append_bronze(bronze, spark.read.parquet(location))
 
 
 def parquet_to_envelope(spark: SparkSession, base: str, key: str = "object_id", source: str = MET,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from vitrine.museum import snapshot as snap
 from vitrine.museum.fields import MET
 from vitrine.museum.reports import record_run
-from vitrine.plans.params import CSV_LOAD_TIMES
+from vitrine.plans.params import AS_OF, CSV_LOAD_TIMES
 from vitrine.session import materialize, scratch_path
 from vitrine.sources.tables import read_table
 
@@ -33,7 +33,8 @@ def current_snapshot(spark: SparkSession, base: str,
                      load_times: Sequence[datetime] = CSV_LOAD_TIMES) -> DataFrame:
     """The snapshot that loading every export file in name order leaves (one pass)."""
     rows = normalized_rows(spark, base)
-    return snap.latest_snapshot(rows, snap.file_order(rows), load_times)
+    files = snap.file_order(rows)
+    return snap.latest_snapshot(rows, files, snap.pad_load_times(load_times, len(files), AS_OF))
 
 
 def load_snapshot_files(spark: SparkSession, base: str, load_times: Sequence[datetime] = CSV_LOAD_TIMES,
@@ -49,8 +50,7 @@ def load_snapshot_files(spark: SparkSession, base: str, load_times: Sequence[dat
     rows = normalized_rows(spark, base)
     raw = read_table(spark, base, "met_csv_rows")
     files = snap.file_order(raw)
-    if len(load_times) < len(files):
-        raise ValueError(f"{len(files)} files need as many load times")
+    load_times = snap.pad_load_times(load_times, len(files), AS_OF)
     lines = {r["source_file"]: r["n"] for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     location = location or scratch_path(spark, "met_snapshot")
     target = snap.empty_snapshot(spark)

@@ -13,6 +13,7 @@ from vitrine.museum import enrichment as en
 from vitrine.museum.fields import AIC, CONTROL_COLUMNS
 from vitrine.operators.dedup import dedup_by_key
 from vitrine.operators.merge import stamp_revived
+from vitrine.session import materialize
 from vitrine.sources.json_docs import parse_json_documents
 from vitrine.streaming.runner import read_epochs, read_landing, run_available, write_epoch
 
@@ -38,7 +39,7 @@ def aic_delta_load(spark: SparkSession, landing: str, state: str, bronze: DataFr
     winners = dedup_by_key(staged, ["artwork_id"], [F.col("member_path").desc(), F.col("epoch").desc()])
     kept = bronze.join(winners.select("artwork_id"), on="artwork_id", how="left_anti")
     stamped = stamp_revived(winners, "artwork_id", ["raw_payload"], batch_id, now, AIC)
-    return kept.unionByName(stamped.select(*bronze.columns))
+    return materialize(kept.unionByName(stamped.select(*bronze.columns)), "aic_artworks_raw")
 
 
 _ATTEMPT_SCHEMA = ("object_id bigint, batch_id string, attempt int, requested_at timestamp_ntz, http_status int,"
