@@ -18,8 +18,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vitrine.llm.words import split_words
+from vitrine.session import materialize
 
-#: The classifier is fitted on at most this many labelled texts, picked by a hash of their doc_id.
+#: The classifier is fitted on about this many labelled texts, picked by a hash of their doc_id.
 SAMPLE_TEXTS = 15_000
 WINDOW_WORDS = 40
 GRAM_BYTES = 5
@@ -109,14 +110,25 @@ def calibrate(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
     """Fit on labelled texts: half train the dictionaries, the other half calibrate.
 
-    Rows with a null label are left out. Without any labelled row every score is 0.5.
+    Rows with a null label are left out; a document with several labels has the greatest.
+    Without any labelled row every score is 0.5.
     """
-    known = labels.filter("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
-    texts, y = rows["text"].fillna("").tolist(), rows["label"].astype(int).tolist()
-    model = Model(*train_dictionaries(texts[::2], y[::2]), np.zeros(5))
-    if texts[1::2]:
-        model.weights = calibrate(model.distances(texts[1::2]), np.array(y[1::2]))
+    known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    share = min(1.0, sample / max(1, known.count()))
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))).filter(F.col("draw") < int(share * (1 << 30)))
+    # about ``sample`` rows of three numbers, whatever the size of the corpus
+    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
+    first = texts.filter("draw % 2 = 0").toPandas().sort_values(["draw", "doc_id"])
+    model = Model(*train_dictionaries(first["text"].fillna("").tolist(), first["label"].astype(int).tolist()), np.zeros(5))
+
+    @F.pandas_udf("array<double>")
+    def distances(text: pd.Series) -> pd.Series:
+        return pd.Series(list(model.distances(text.tolist())))
+
+    second = texts.filter("draw % 2 = 1").select("draw", "doc_id", "label", distances("text").alias("x")).toPandas()
+    if len(second):
+        second = second.sort_values(["draw", "doc_id"])
+        model.weights = calibrate(np.stack(second["x"].tolist()), second["label"].to_numpy(float))
     return model
 
 
