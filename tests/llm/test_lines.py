@@ -29,3 +29,10 @@ def test_repeated_and_altered_lines_go(spark):
     assert found >= 28
     assert all(clean[3 + i] in got[10 + i][0] for i in range(30))
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_line_is_marked_alike_whatever_surrounds_it(spark):
+    shared = "one line of words that stands in two texts"
+    docs = spark.createDataFrame([(1, f"before it\n{shared}\nafter it"), (2, shared)], "doc_id long, text string").coalesce(1)
+    marks = {r["mark"] for r in lines.line_marks(docs).collect() if r["words"] == 9}
+    assert len(marks) == 1

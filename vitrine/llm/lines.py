@@ -9,7 +9,7 @@ is 0.8 or more.  Each group keeps its first occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ MIN_SIMILARITY = 0.8
 #: Lines further apart are not compared; unrelated lines that share two blocks differ in about 19 bits.
 MAX_BITS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Texts are marked in pieces of about this many bytes; each word takes 64 bytes while its bits are counted.
+MARK_BYTES = 1 << 18
 
 
 def simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -39,9 +41,12 @@ def simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word with the word after it; single words would make all lines of common words alike."""
-    return mix(hashes * np.uint64(0x9FB21C651E98DF25) + np.roll(hashes, -1))
+def _pairs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for each word with the next word of its line, the last with the first; single words
+    would make all lines of common words alike."""
+    following = np.roll(hashes, -1)
+    following[np.append(starts[1:], len(hashes)) - 1] = hashes[starts]
+    return mix(hashes * np.uint64(0x9FB21C651E98DF25) + following)
 
 
 def line_marks(docs: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def line_marks(docs: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_blocks(batch):
+            for first, texts in text_blocks(batch, limit=MARK_BYTES):
                 found = split_words(texts)
                 if not len(found.hashes):
                     continue
@@ -65,7 +70,7 @@ def line_marks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)).take(pa.array(owner)),
                     pa.array((line[begin] - text_start[owner]).astype(np.int32)), pa.array(whole.view(np.int64)),
-                    pa.array(size.astype(np.int32)), pa.array(simhashes(_pairs(found.hashes), begin))],
+                    pa.array(size.astype(np.int32)), pa.array(simhashes(_pairs(found.hashes, begin), begin))],
                     ["doc_id", "line_no", "line", "words", "mark"])
 
     return docs.select("doc_id", "text").mapInArrow(mark, "doc_id long, line_no int, line long, words int, mark long")
@@ -83,10 +88,16 @@ def _near_lines(one: str, many: np.ndarray) -> np.ndarray:
 
 def near_line_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(line, component)`` of the distinct lines that are near copies of another one."""
-    low = [F.shiftrightunsigned("mark", at).bitwiseAND((1 << n) - 1) for at, n in BLOCKS]
-    keys = F.array(*[F.lit(i << 26) + low[a] * (1 << 13) + low[b] for i, (a, b) in enumerate(combinations(range(5), 2))])
-    keyed = distinct.filter(F.col("words") >= FUZZY_WORDS).select(
-        F.explode(keys).alias("key"), F.col("line").alias("id"), F.col("mark").alias("item"))
+    block = [F.shiftrightunsigned("mark", at).bitwiseAND((1 << n) - 1) for at, n in BLOCKS]
+
+    def keys_of(a: int) -> DataFrame:
+        """Two keys a line: block ``a`` with each of the two blocks after it, in a circle."""
+        keys = F.array(*[F.lit((2 * a + i) << 26) + block[a] * (1 << 13) + block[(a + i + 1) % 5] for i in range(2)])
+        return distinct.filter(F.col("words") >= FUZZY_WORDS).select(
+            F.explode(keys).alias("key"), F.col("line").alias("id"), F.col("mark").alias("item"))
+
+    # keys hardly repeat within a task, so one that made all ten of its lines' keys would hold ten times their number
+    keyed = reduce(DataFrame.unionByName, map(keys_of, range(5)))
     likely = connected_components(bucket_links(keyed, _near_marks, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS))
     wanted = materialize(likely.join(distinct.withColumnRenamed("line", "node"), "node").select(
         F.col("component").alias("key"), F.col("node").alias("id"), "first.doc_id", "first.line_no"), "likely_lines")

@@ -47,6 +47,8 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text",
         size += len(text) + 1
     if texts:
         yield first, texts
+    # workers stay alive between tasks; what earlier batches took goes back to the system
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
