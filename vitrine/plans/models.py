@@ -88,39 +88,59 @@ def gold_frames(spark: SparkSession, base: str, now: datetime = AS_OF) -> dict:
             "openaccess_catalog": catalog}
 
 
-def _write_and_check(df: DataFrame, name: str, location: str, partition_by: str | None = None):
+PARTITIONED_BY = {"fct_artwork_images": "source_system"}
+
+
+def _write(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Writes a Gold table to a new folder under ``location`` and reads it back."""
+    writer = df.write.mode("errorifexists")
+    if name in PARTITIONED_BY:
+        writer = writer.partitionBy(PARTITIONED_BY[name])
+    writer.parquet(f"{location}/{name}")
+    return df.sparkSession.read.parquet(f"{location}/{name}").select(*df.columns)
+
+
+def _write_and_check(df: DataFrame, name: str, location: str):
     schema, required, unique = gold.GOLD_CONTRACTS[name]
     problems = schema_mismatches(df, schema)
     if problems:
         raise ContractError(f"{name}: schema differs from its contract: {problems}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    path = f"{location}/{name}"
-    writer.parquet(path)
-    written = df.sparkSession.read.parquet(path).select(*schema.names)
+    written = _write(df.select(*schema.names), name, location)
     return written, contract_violations(written, name, required, unique)
 
 
+def gold_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Writes one Gold table to a staging folder and returns the staged rows.
+
+    A schema that differs from the table's contract raises. With ``location`` the table is
+    also published there, unless a row breaks the contract; then nothing is written to it.
+    """
+    staged, violations = _write_and_check(df, name, scratch_path(df.sparkSession, "gold"))
+    if location and violations.isEmpty():
+        _write(staged, name, location)
+    return staged
+
+
 def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None,
                stop_on_error: bool = True, run_suite: bool = True) -> GoldBuild:
-    """Builds and writes the Gold tables in dependency order under ``location``.
+    """Builds the Gold tables in dependency order in a staging folder, and publishes them.
 
     Each table is written to a new folder, read back, and its contract (schema,
     required columns, unique key) is checked on the written data; the catalog is
     built from the read-back tables so no upstream plan runs twice. With
     ``stop_on_error`` a contract violation or an error-level check failure raises
-    ``BuildStopped``; otherwise the report is kept on the result.
+    ``BuildStopped``; otherwise the report is kept on the result. Only a build that passes
+    every gate is written to ``location``, a new folder; without one nothing is published.
     """
-    location = location or scratch_path(spark, "gold")
+    staging = scratch_path(spark, "gold")
     met_raw = read_table(spark, base, "met_objects_raw")
     aic_raw = read_table(spark, base, "aic_artworks_raw")
     agents = silver.aic_artists(read_table(spark, base, "aic_agents_raw"))
-    build = GoldBuild(location=location)
+    build = GoldBuild(location=staging)
     reports = []
 
-    def publish(df, name, partition_by=None):
-        written, bad = _write_and_check(df, name, location, partition_by)
+    def stage(df, name):
+        written, bad = _write_and_check(df, name, staging)
         bad = bad.cache()
         if stop_on_error and bad.limit(1).count() > 0:
             detail = ", ".join(f"{r['constraint']}={r['violations']}" for r in bad.collect())
@@ -129,12 +149,12 @@ def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location:
         build.tables[name] = written
         return written
 
-    artists = publish(gold.dim_artists(silver.met_artists(met_raw), agents, now), "dim_artists")
-    artworks = publish(gold.dim_artworks(met_raw, silver.aic_artworks(aic_raw), agents, artists, now),
-                       "dim_artworks")
-    fct = publish(gold.fct_artwork_images(gold.image_rows(met_raw, aic_raw), artworks, now),
-                  "fct_artwork_images", partition_by="source_system")
-    publish(gold.openaccess_catalog(artworks, artists, fct, now), "openaccess_catalog")
+    artists = stage(gold.dim_artists(silver.met_artists(met_raw), agents, now), "dim_artists")
+    artworks = stage(gold.dim_artworks(met_raw, silver.aic_artworks(aic_raw), agents, artists, now),
+                     "dim_artworks")
+    fct = stage(gold.fct_artwork_images(gold.image_rows(met_raw, aic_raw), artworks, now),
+                "fct_artwork_images")
+    stage(gold.openaccess_catalog(artworks, artists, fct, now), "openaccess_catalog")
     build.violations = reports[0]
     for r in reports[1:]:
         build.violations = build.violations.unionByName(r)
@@ -146,32 +166,35 @@ def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location:
             **build.tables,
         }
         tables, persisted = with_silver_models(tables)
-        report = run_checks(tables, declared_suite(), failures_path=f"{location}/_check_failures")
-        report.write.parquet(f"{location}/_check_report")
+        report = run_checks(tables, declared_suite(), failures_path=f"{staging}/_check_failures")
+        report.write.parquet(f"{staging}/_check_report")
         for df in persisted:
             df.unpersist()
-        build.checks = spark.read.parquet(f"{location}/_check_report")
+        build.checks = spark.read.parquet(f"{staging}/_check_report")
         if stop_on_error:
             blocking = build.checks.filter(F.col("blocking")).collect()
             if blocking:
                 raise BuildStopped("error-level checks failed: "
                                    + ", ".join(f"{r['check_name']}={r['failures']}" for r in blocking))
+    if location and build.violations.isEmpty() and (build.checks is None or build.checks.filter("blocking").isEmpty()):
+        for name, table in build.tables.items():
+            _write(table, name, location)
     return build
 
 
-def dim_artists(spark: SparkSession, base: str, now: datetime = AS_OF) -> DataFrame:
+def dim_artists(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None) -> DataFrame:
     """Conformed artist dimension over both sources."""
-    return gold_frames(spark, base, now)["dim_artists"]
+    return gold_table(gold_frames(spark, base, now)["dim_artists"], "dim_artists", location)
 
 
-def dim_artworks(spark: SparkSession, base: str, now: datetime = AS_OF) -> DataFrame:
+def dim_artworks(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None) -> DataFrame:
     """Conformed artwork dimension linked to its primary artist."""
-    return gold_frames(spark, base, now)["dim_artworks"]
+    return gold_table(gold_frames(spark, base, now)["dim_artworks"], "dim_artworks", location)
 
 
-def fct_artwork_images(spark: SparkSession, base: str, now: datetime = AS_OF) -> DataFrame:
+def fct_artwork_images(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None) -> DataFrame:
     """Image fact over both sources, full rebuild."""
-    return gold_frames(spark, base, now)["fct_artwork_images"]
+    return gold_table(gold_frames(spark, base, now)["fct_artwork_images"], "fct_artwork_images", location)
 
 
 def openaccess_catalog(spark: SparkSession, base: str, now: datetime = AS_OF,
