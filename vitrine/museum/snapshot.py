@@ -47,13 +47,9 @@ def file_order(rows: DataFrame) -> list[str]:
 
 
 def load_time_of(files: Sequence[str], load_times: Sequence[datetime]) -> Column:
-    """Column giving each row's load time from its file's position in name order."""
-    expr = None
-    for name, when in zip(files, load_times):
-        cond = F.col("source_file") == name
-        expr = F.when(cond, F.lit(when).cast("timestamp_ntz")) if expr is None else expr.when(
-            cond, F.lit(when).cast("timestamp_ntz"))
-    return expr
+    """Column giving each row's load time from its file's position in name order; null for other files."""
+    known = [F.when(F.col("source_file") == name, F.lit(when).cast("timestamp_ntz")) for name, when in zip(files, load_times)]
+    return F.coalesce(*known, F.lit(None).cast("timestamp_ntz"))
 
 
 def pad_load_times(load_times: Sequence[datetime], n: int, now: datetime) -> list[datetime]:
@@ -82,6 +78,21 @@ def latest_snapshot(normalized: DataFrame, files: Sequence[str], load_times: Seq
         F.col("source_file").alias("_batch_id"))
 
 
+def tombstoned_snapshot(normalized: DataFrame, files: Sequence[str], load_times: Sequence[datetime]) -> DataFrame:
+    """The latest snapshot with the ids that the last file lacks marked as deleted.
+
+    An id is deleted when the first file after the last one that holds it is loaded.
+    Files without a valid row are ignored, so an empty delivery deletes nothing.
+    """
+    held = file_order(normalized)
+    times = dict(zip(files, load_times))
+    snapshot = latest_snapshot(normalized, files, load_times).withColumn("source_file", F.col("_batch_id"))
+    deleted_at = load_time_of(held[:-1], [times[name] for name in held[1:]])
+    return snapshot.withColumn("_deleted_at", deleted_at).select(
+        *SNAPSHOT_COLUMNS, F.col("_deleted_at").isNotNull().alias("_is_deleted"), "_deleted_at",
+        F.when(F.col("_deleted_at").isNotNull(), "snapshot_anti_join").alias("_deletion_reason"))
+
+
 def empty_snapshot(spark) -> DataFrame:
     schema = ", ".join(["object_id bigint", *[f"{c} string" for c in CSV_FIELDS],
                         "_extracted_at timestamp_ntz", "_source_system string", "_batch_id string"])

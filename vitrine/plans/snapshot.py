@@ -85,3 +85,11 @@ def met_snapshot_deletions(spark: SparkSession, base: str) -> DataFrame:
     """Ids in the first export file but missing from the last one."""
     rows = normalized_rows(spark, base)
     return snap.snapshot_deletions(rows, snap.file_order(rows))
+
+
+def met_snapshot_tombstones(spark: SparkSession, base: str,
+                            load_times: Sequence[datetime] = CSV_LOAD_TIMES) -> DataFrame:
+    """The snapshot, written with objects that left the collection marked as deleted."""
+    files = snap.file_order(read_table(spark, base, "met_csv_rows"))
+    times = snap.pad_load_times(load_times, len(files), AS_OF)
+    return materialize(snap.tombstoned_snapshot(normalized_rows(spark, base), files, times), "met_snapshot_tombstones")
