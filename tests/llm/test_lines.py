@@ -36,3 +36,22 @@ def test_a_line_is_marked_alike_whatever_surrounds_it(spark):
     docs = spark.createDataFrame([(1, f"before it\n{shared}\nafter it"), (2, shared)], "doc_id long, text string").coalesce(1)
     marks = {r["mark"] for r in lines.line_marks(docs).collect() if r["words"] == 9}
     assert len(marks) == 1
+
+
+def test_single_pairs_of_near_lines_are_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(3000)]
+    pairs = []
+    for size in (5, 10, 20, 40) * 60:
+        line = [rng.choice(words) for _ in range(size)]
+        other = list(line)
+        for at in rng.sample(range(size), rng.randint(1, size // 5)):
+            other[at] = rng.choice(words)
+        pairs.append((size, " ".join(line), " ".join(other)))
+    docs = spark.createDataFrame([(2 * i + k, pair[1 + k]) for i, pair in enumerate(pairs) for k in range(2)], "doc_id long, text string")
+    removed = {r["doc_id"] for r in lines.drop_repeated_lines(docs).filter("removed_lines = 1").collect()}
+    near = {2 * i + 1: size for i, (size, a, b) in enumerate(pairs) if sequences.similarity(a, b) >= 0.8}
+    assert removed <= set(near)
+    for size in (5, 10, 20, 40):
+        of_size = {i for i, n in near.items() if n == size}
+        assert len(of_size) > 30 and len(of_size & removed) >= 0.95 * len(of_size), (size, len(of_size), len(of_size & removed))

@@ -36,12 +36,43 @@ def spanning_links(ids: np.ndarray, items: np.ndarray, near: Near) -> list[tuple
     return links
 
 
+def near_groups(ids: np.ndarray, items: np.ndarray, near: Near) -> list[list[int]]:
+    """The sorted ids of each group that near pairs connect; an item without a near one is in none."""
+    groups, group_of = {}, {}
+    for src, dst in spanning_links(ids, items, near):  # each source is the first of its group or was reached before
+        group_of[dst] = group_of.setdefault(src, src)
+        groups.setdefault(group_of[src], [src]).append(dst)
+    return [sorted(g) for g in groups.values()]
+
+
 def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.Column], F.Column] | None = None) -> DataFrame:
     """``(src, dst)`` links from rows ``(key, id, item)`` with distinct (key, id).
 
     ``near`` tests one item against an array of items. ``near_pair`` may state the same test
     as a column expression, the same for either order, which then decides buckets of two.
     """
+    kind = keyed.schema["id"].dataType.simpleString()
+    found, pairs = _search(keyed, near_pair, lambda ids, items: list(zip(*spanning_links(ids, items, near))),
+                           {"src": kind, "dst": kind})
+    if pairs is not None:
+        found = found.unionByName(pairs.select(F.col("low_id").alias("src"), F.col("high_id").alias("dst")))
+    return found.distinct()
+
+
+def bucket_groups(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.Column], F.Column]) -> DataFrame:
+    """``ids``, sorted, of every group that near pairs connect within one bucket (or two blocks of a
+    large one); takes what ``bucket_links`` takes. For tests that also let unlike items pass: these
+    groups stay as small as their buckets, while links of all buckets would join into ever larger ones.
+    """
+    kind = keyed.schema["id"].dataType.simpleString()
+    found, pairs = _search(keyed, near_pair, lambda ids, items: [g] if (g := near_groups(ids, items, near)) else [],
+                           {"ids": f"array<{kind}>"})
+    return found.unionByName(pairs.select(F.array("low_id", "high_id").alias("ids"))).distinct()
+
+
+def _search(keyed: DataFrame, near_pair: Callable[[F.Column, F.Column], F.Column] | None,
+            search_bucket: Callable[[np.ndarray, np.ndarray], list], columns: dict[str, str]) -> tuple[DataFrame, DataFrame | None]:
+    """The columns that ``search_bucket`` finds in each bucket, and the near ``(low_id, high_id)`` of buckets of two."""
     # in a bucket of two, the least and greatest values are those of both rows
     ends = [F.min("id").alias("low_id"), F.max("id").alias("high_id"),
             F.min("item").alias("low_item"), F.max("item").alias("high_item")] if near_pair else []
@@ -54,21 +85,16 @@ def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.
              # one block is searched alone; of several, each is searched together with each other one
              .filter("blocks = 1 or own != other")
              .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "item"))
-    schema = f"src {keyed.schema['id'].dataType.simpleString()}, dst {keyed.schema['id'].dataType.simpleString()}"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            links = spanning_links(group[0], group[1], near)
-            if links:
-                src, dst = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+            found = search_bucket(*group)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], list(columns))
 
     found = (large.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-             .mapInArrow(search, schema))
-    if near_pair:
-        found = found.unionByName(shared.filter("n = 2").filter(near_pair(F.col("low_item"), F.col("high_item"))).select(
-            F.col("low_id").alias("src"), F.col("high_id").alias("dst")))
-    return found.distinct()
+             .mapInArrow(search, ", ".join(f"{name} {kind}" for name, kind in columns.items())))
+    return found, shared.filter("n = 2").filter(near_pair(F.col("low_item"), F.col("high_item"))) if near_pair else None
 
 
 def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:

@@ -1,22 +1,22 @@
 """Remove repeated lines from a corpus, exact and slightly altered ones.
 
 Lines are compared in lower case with single spaces.  Equal lines form a group; lines of
-at least five words also join a group when they are near copies: their SimHashes share
-two of five blocks, which holds for any three differing bits, and their edit similarity
-is 0.8 or more.  Each group keeps its first occurrence.
+at least five words also join a group when they are near copies, with an edit similarity
+of 0.8 or more.  Near copies are looked for among the lines that share one of ten sampled
+runs of three words; those with unlike lengths or SimHashes are set aside, all others are
+compared in full.  Each group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from vitrine.llm.buckets import broadcast_if_small, bucket_links
+from vitrine.llm.buckets import broadcast_if_small, bucket_groups, bucket_links
 from vitrine.llm.sequences import similarity
 from vitrine.llm.words import mix, shingle_hashes, split_words, text_blocks
 from vitrine.operators.graph import connected_components
@@ -24,9 +24,15 @@ from vitrine.session import materialize
 
 FUZZY_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Lines further apart are not compared; unrelated lines that share two blocks differ in about 19 bits.
-MAX_BITS = 8
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: A line of up to ten words has all its runs as keys, a longer one those with the least hashes.
+RUN_WORDS = 3
+KEYS = 10
+#: A mark holds a SimHash in its low bits and the length of the line in eighths of a power of two above them.
+HASH_BITS = 56
+#: Lines with one word in five replaced differ in about 16 bits, and in more than this in one case of fifty.
+MAX_BITS = 22
+#: Edit similarity 0.8 allows lengths of two to three, which are 4.7 eighths, and one for rounding.
+MAX_LENGTHS = 5
 #: Texts are marked in pieces of about this many bytes; each word takes 64 bytes while its bits are counted.
 MARK_BYTES = 1 << 18
 
@@ -49,8 +55,24 @@ def _pairs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(hashes * np.uint64(0x9FB21C651E98DF25) + following)
 
 
+def _run_keys(hashes: np.ndarray, begin: np.ndarray, line: np.ndarray, place: np.ndarray) -> pa.ListArray:
+    """The sampled runs of each line, which goes on from its last word to its first; short lines have none."""
+    size = np.diff(np.append(begin, len(hashes)))
+    runs = hashes.copy()
+    for i in range(1, RUN_WORDS):
+        runs = runs * np.uint64(0xD6E8FEB86659FD93) + hashes[begin[line] + (place + i) % size[line]]
+    runs = mix(runs)
+    room = np.uint64(64 - len(begin).bit_length())
+    order = np.argsort((line.astype(np.uint64) << room) | (runs >> (np.uint64(64) - room)))
+    keys = runs[order][(place < KEYS) & (size[line] >= FUZZY_WORDS)]
+    counts = np.where(size >= FUZZY_WORDS, np.minimum(size, KEYS), 0)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)),
+                                    pa.array(keys.astype(np.uint32).view(np.int32)))
+
+
 def line_marks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, words, mark)`` of every line with a word: a hash of its words and its SimHash."""
+    """``(doc_id, line_no, line, words, mark, keys)`` of every line with a word: a hash of its words, their
+    number, its SimHash with its length, and the keys under which near copies are looked for."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,43 +89,58 @@ def line_marks(docs: DataFrame) -> DataFrame:
                 # the hash of a line depends on its words and their order
                 place = np.arange(len(line)) - np.repeat(begin, size)
                 whole = np.add.reduceat(shingle_hashes(found.hashes, 1) * (2 * place.astype(np.uint64) + np.uint64(1)), begin)
+                # spaces between words do not count towards the length, so that more of them change nothing
+                length = np.add.reduceat(found.end - found.start, begin) + size - 1
+                marks = (simhashes(_pairs(found.hashes, begin), begin) & ((1 << HASH_BITS) - 1)
+                         | (8 * np.log2(length)).astype(np.int64) << HASH_BITS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)).take(pa.array(owner)),
                     pa.array((line[begin] - text_start[owner]).astype(np.int32)), pa.array(whole.view(np.int64)),
-                    pa.array(size.astype(np.int32)), pa.array(simhashes(_pairs(found.hashes, begin), begin))],
-                    ["doc_id", "line_no", "line", "words", "mark"])
+                    pa.array(size.astype(np.int32)), pa.array(marks),
+                    _run_keys(found.hashes, begin, np.repeat(np.arange(len(begin)), size), place)],
+                    ["doc_id", "line_no", "line", "words", "mark", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(mark, "doc_id long, line_no int, line long, words int, mark long")
+    return docs.select("doc_id", "text").mapInArrow(mark, "doc_id long, line_no int, line long, words int, mark long, keys array<int>")
 
 
 def _near_marks(one: int, many: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(many ^ one) <= MAX_BITS
+    lengths = (many.view(np.uint64) >> np.uint64(HASH_BITS)).astype(int) - (int(one) >> HASH_BITS & 255)
+    return (np.bitwise_count((many ^ one) & ((1 << HASH_BITS) - 1)) <= MAX_BITS) & (np.abs(lengths) <= MAX_LENGTHS)
+
+
+def _near_pair(a: Column, b: Column) -> Column:
+    lengths = F.shiftrightunsigned(a, HASH_BITS) - F.shiftrightunsigned(b, HASH_BITS)
+    return (F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << HASH_BITS) - 1)) <= MAX_BITS) & (F.abs(lengths) <= MAX_LENGTHS)
 
 
-def _near_lines(one: str, many: np.ndarray) -> np.ndarray:
-    # lengths too far apart exclude the similarity
-    return np.array([2 * min(len(one), len(x)) >= MIN_SIMILARITY * (len(one) + len(x)) and similarity(one, x) >= MIN_SIMILARITY
-                     for x in many], bool)
+def _near_lines(one: dict, many: np.ndarray) -> np.ndarray:
+    """Compares the texts of the lines whose marks are near; a group holds many that are near to others only."""
+    near = _near_marks(one["mark"], np.array([x["mark"] for x in many], np.int64))
+    text, total = one["text"], len(one["text"])
+    for i in np.flatnonzero(near):
+        other = many[i]["text"]
+        # lengths too far apart exclude the similarity
+        near[i] = 2 * min(total, len(other)) >= MIN_SIMILARITY * (total + len(other)) and similarity(text, other) >= MIN_SIMILARITY
+    return near
 
 
 def near_line_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(line, component)`` of the distinct lines that are near copies of another one."""
-    block = [F.shiftrightunsigned("mark", at).bitwiseAND((1 << n) - 1) for at, n in BLOCKS]
+    keyed = distinct.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("line").alias("id"), F.col("mark").alias("item"))
+    # lines that share several keys are mostly found in equal groups, which are read once
+    likely = materialize(bucket_groups(keyed, _near_marks, _near_pair).select(
+        F.xxhash64("ids").alias("key"), F.explode("ids").alias("id")), "likely_lines")
+    wanted = materialize(likely.select(F.col("id").alias("line")).distinct().join(distinct, "line").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("line", "first.line_no", "mark")).alias("wanted")), "wanted_lines")
 
-    def keys_of(a: int) -> DataFrame:
-        """Two keys a line: block ``a`` with each of the two blocks after it, in a circle."""
-        keys = F.array(*[F.lit((2 * a + i) << 26) + block[a] * (1 << 13) + block[(a + i + 1) % 5] for i in range(2)])
-        return distinct.filter(F.col("words") >= FUZZY_WORDS).select(
-            F.explode(keys).alias("key"), F.col("line").alias("id"), F.col("mark").alias("item"))
+    def plain(line: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")))
 
-    # keys hardly repeat within a task, so one that made all ten of its lines' keys would hold ten times their number
-    keyed = reduce(DataFrame.unionByName, map(keys_of, range(5)))
-    likely = connected_components(bucket_links(keyed, _near_marks, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS))
-    wanted = materialize(likely.join(distinct.withColumnRenamed("line", "node"), "node").select(
-        F.col("component").alias("key"), F.col("node").alias("id"), "first.doc_id", "first.line_no"), "likely_lines")
-    lines = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select(
-        "key", "id", F.lower(F.trim(F.regexp_replace(F.get(F.split("text", "\n"), F.col("line_no")), r"[\x20\x09-\x0D]+", " "))).alias("item"))
-    return connected_components(bucket_links(materialize(lines, "likely_texts"), _near_lines)).withColumnRenamed("node", "line")
+    texts = docs.select("doc_id", F.split("text", "\n").alias("lines")).join(broadcast_if_small(wanted), "doc_id").select(F.explode(
+        F.transform("wanted", lambda w: F.struct(w["line"].alias("id"), F.struct(
+            w["mark"].alias("mark"), plain(F.get("lines", w["line_no"])).alias("text")).alias("item")))).alias("t"))
+    keyed_texts = materialize(likely.join(texts.select("t.*"), "id").select("key", "id", "item"), "likely_texts")
+    return connected_components(bucket_links(keyed_texts, _near_lines)).withColumnRenamed("node", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -113,10 +150,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document may be left without text; null texts stay null; other columns pass through.
     Two different lines are taken for equal when their 64-bit hashes agree.
     """
-    marks = materialize(line_marks(docs), "line_marks")
+    marks = materialize(line_marks(docs).drop("words"), "line_marks")
     place = F.struct("doc_id", "line_no")
     distinct = materialize(marks.groupBy("line").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.max("words").alias("words"), F.max("mark").alias("mark")), "distinct_lines")
+        F.min(place).alias("first"), F.count("*").alias("n"), F.max("mark").alias("mark"), F.max("keys").alias("keys")), "distinct_lines")
     groups = near_line_groups(docs, distinct)
     repeated = distinct.join(groups, "line", "left").filter("n > 1 or component is not null").select(
         "line", "first", F.coalesce("component", "line").alias("component"))
