@@ -19,3 +19,20 @@ def test_scan_finds_whole_texts_and_notices(spark):
                    (6, None, ["CC-BY-NC-4.0", "MIT"]), (7, "Apache-2.0", ["Apache-2.0"]), (9, None, [])]
     assert licenses.scan_licenses(docs.filter("doc_id = 8"), licenses.known_licenses(spark)).count() == 2
     assert licenses.scan_licenses(docs.limit(0), licenses.known_licenses(spark)).count() == 0
+
+
+def test_every_full_text_is_found_with_any_holder_and_line_breaks(spark):
+    texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = [(name, text) for name, text in texts.items()]
+    rows += [("Apache-2.0", texts["Apache-2.0"].partition("   END OF TERMS")[0]),
+             ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "The Example Authors"))]
+    # the company is made up for the test
+    rows += [("MIT", MIT.replace("(c) <year> <copyright holders>", holder)) for holder in ("(c) Some Company", "Some Company", "© Some Company", "2020 Some Company")]
+    rows += [("MIT", MIT.replace("Copyright (c) <year> <copyright holders>", "© Some Company"))]
+    # lines that begin with each word in turn
+    rows += [(name, "\n".join(line if "<year>" in line or "(C)" in line or "yyyy" in line else line.replace(" ", "\n") for line in texts[name].split("\n")))
+             for name in ("MIT", "Apache-2.0", "GPL-3.0", "MPL-2.0")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]

@@ -38,6 +38,12 @@ NOTICES = [
 SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("sub license", "sublicense"), ("whilst", "while"),
              ("favour", "favor"), ("honour", "honor"), ("organisation", "organization"), ("authorisation", "authorization"),
              ("fulfil ", "fulfill "), ("judgement", "judgment"), ("non commercial", "noncommercial"), ("https", "http")]
+#: Words that go on a sentence after "copyright", at whatever word its line begins; anything else is a holder or a year.
+SENTENCE = ("also|and|are|disclaimers?|doctrines|holders?|if|interests?|laws?|licen[cs]es?|like|line|notices?|on|owners?|ownership|"
+            "patent|permission|statements?|the (?:library|program|software)|those|treaty")
+COPYRIGHT_LINE = rf"^(?:copyright (?!(?:{SENTENCE})(?: |$))|c (?:[0-9]|year |yyyy )|all rights reserved$).*"
+#: What follows this line in a license tells how to apply it, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: No spelling above changes the first letters of a text, so they can be compared before it is applied.
 FIRST_LETTERS = 3
 
@@ -46,8 +52,8 @@ def plain_lines(text: Column) -> Column:
     """The text's lines in lower case without punctuation; copyright lines are empty."""
     def plain(line: Column) -> Column:
         bare = F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
-        return F.regexp_replace(bare, r"^((copyright )?c [0-9y]|copyright [0-9]|all rights reserved$).*", "")
-    return F.transform(F.split(F.replace(F.lower(text), F.lit("©"), F.lit("(c)")), "\n"), plain)
+        return F.regexp_replace(bare, COPYRIGHT_LINE, "")
+    return F.transform(F.split(F.replace(F.lower(text), F.lit("©"), F.lit("copyright ")), "\n"), plain)
 
 
 def whole(lines: Column) -> Column:
@@ -64,11 +70,12 @@ def digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """``(license, text)`` of the notices and of every ``<license>.txt`` in ``folder``, with and
-    without the title in the first line."""
+    without the title in the first line and what follows the end of the terms."""
     texts = list(NOTICES)
     for path in sorted(Path(folder or Path(__file__).parent / "license_texts").glob("*.txt")):
-        text = path.read_text(encoding="utf-8")
-        texts += [(path.stem, text), (path.stem, text.partition("\n")[2])]
+        text = path.read_text(encoding="utf-8").strip()
+        terms, end, _ = text.partition(END_OF_TERMS)
+        texts += [(path.stem, part) for whole_text in {text, terms, terms + end} for part in (whole_text, whole_text.partition("\n")[2])]
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts])
     return spark.range(1).select(F.explode(rows).alias("r")).select("r.*")
 
