@@ -34,6 +34,16 @@ end
 after"""
 
 
+def test_all_that_browsers_show_is_kept():
+    text = rendering.visible_text
+    assert text('<p style="backface-visibility: hidden">front</p><p style="color:red; VISIBILITY:hidden">gone</p>') == "front"
+    assert text("<html><head><title>T</title><meta charset=utf-8><p>shown</p>more") == "shown\n\nmore"
+    assert text("<head><template><p>gone</p></template><link href=x>shown") == "shown"
+    assert text("<p>Size <select><option>small<option selected>large</select> now</p>") == "Size\nsmall\nlarge\nnow"
+    assert text("<p>Note <textarea>one\n  two</textarea></p>") == "Note\none\n  two"
+    assert text("<svg><title>gone</title><defs><text>gone</text></defs><text>North</text><text>South</text></svg>") == "North\nSouth"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", "a"), (3, "<b>" * 5000 + "deep" + "</b>" * 5000, "b"), (4, "plain", None), (4, "plain", None),
             (5, "<p>" + "word " * 200_000, None), (6, "<td>cell</td></table></p>&#x27;<!-- x", None)]

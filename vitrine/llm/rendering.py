@@ -13,10 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INVISIBLE = set("head script style template noscript title iframe object canvas svg select textarea audio video".split())
+INVISIBLE = set("head script style template noscript title iframe object canvas audio video".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | set("html body div article section nav header footer main aside address form fieldset li dt dd tr "
                       "caption figcaption details summary center".split())
+#: Form controls and the texts of drawings stand on lines of their own, but do not end a paragraph.
+LINES = set("textarea select optgroup option text".split())
+#: Any other start tag, and any text, ends an open head.
+IN_HEAD = set("head html base basefont bgsound link meta title noscript noframes style script template".split())
+#: Parts of a drawing that are not drawn where they stand.
+NOT_DRAWN = set("defs desc metadata symbol".split())
 #: A start tag on the left ends an open element on the right, unless an element of the last group lies between.
 IMPLIED_ENDS = [
     (BLOCKS - set("li dt dd tr caption".split()), {"p"}, {"table", "td", "th", "li", "button"}),
@@ -25,12 +31,13 @@ IMPLIED_ENDS = [
     ({"td", "th"}, {"td", "th"}, {"tr", "table"}),
     ({"tr", "tbody", "thead", "tfoot"}, {"tr", "caption"}, {"table"}),
     ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot"}, {"table"}),
-    ({"body"}, {"head"}, set()),
+    ({"option", "optgroup"}, {"option"}, {"select", "datalist"}),
+    ({"optgroup"}, {"optgroup"}, {"select"}),
 ]
 #: Elements nested deeper than this are taken as siblings, as browsers do.
 MAX_DEPTH = 200
 MAX_CELL = 80
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+HIDDEN_STYLE = re.compile(r"(?:^|;|\*/)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -54,7 +61,11 @@ class _Tree(HTMLParser):
         for starts, ends, barriers in IMPLIED_ENDS:
             if tag in starts:
                 self._end(ends, barriers)
+        if tag not in IN_HEAD:
+            self._end_head()
         node = [tag, dict(attrs), []]
+        if tag in NOT_DRAWN and any(tag == "svg" for tag, _, _ in self.open):
+            node[1]["hidden"] = None
         self.open[-1][2].append(node)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
@@ -62,7 +73,12 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         self._end({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
+    def _end_head(self) -> None:
+        self._end({"head"}, {"title", "noscript", "noframes", "style", "script", "template"})
+
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and SPACE.sub("", data):
+            self._end_head()
         self.open[-1][2].append(data)
 
 
@@ -131,6 +147,10 @@ def _lay_out(children: list, out: _Layout, raw: bool = False, ordered: bool = Fa
             if rows:
                 out.add(rows)
             out.gap = 1
+        elif tag in LINES:
+            out.end_line()
+            _lay_out(inner, out, raw or tag == "textarea")
+            out.end_line()
         elif tag in BLOCKS:
             out.end_line(int(tag in SPACED))
             _lay_out(inner, out, raw or tag == "pre", tag == "ol")
