@@ -3,9 +3,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import decontamination, language_model, licenses, lines, minhash, mixing, rendering, simhash, toxicity, warc
+from vitrine.llm import alignment, decontamination, language_model, licenses, lines, minhash, mixing, packing, rendering, simhash, toxicity, warc
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -79,3 +81,17 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that an earlier place in the corpus holds already."""
     return lines.drop_repeated_lines(read_table(spark, base, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def aligned_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentence-piece model answer to each other in every
+    document; ``tokenizers`` is their folder, by default that of ``TOKENIZER_DIR``."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 2048 tokens."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(read_table(spark, base, "documents"), os.path.join(folder, "word_bpe_49k.json"))
