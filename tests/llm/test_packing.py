@@ -75,3 +75,18 @@ def test_plan_of_many_pieces_is_short():
     plan = packing.plan_sequences(counts)
     assert len(plan.first) < 20_000
     assert plan.sequences <= sum(n * c for n, c in counts.items()) / 2048 * 1.0001
+
+
+def test_words_keep_their_ids_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    rng, asked = random.Random(7), []
+
+    def encode(words):
+        asked.extend(words)
+        return [[len(w), *map(ord, w)] for w in words]
+
+    table = tokens.WordTable(encode)
+    for _ in range(400):
+        words = ["common", "often", *(f"w{rng.randrange(10**6)}" for _ in range(5)), "", "common"]
+        assert table.look_up(words)[0].tolist() == [i for w in words for i in (len(w), *map(ord, w))]
+    assert asked.count("common") == asked.count("often") == 1 and len(table._places) < 70

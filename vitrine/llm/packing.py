@@ -32,7 +32,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 @lru_cache(maxsize=4)
 def _words_of(tokenizer_file: str) -> WordTable:
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def document_ids(tokenizer_file: str, text: str) -> Iterator[np.ndarray]:

@@ -8,11 +8,11 @@ together from them.  The caller cuts texts only where its tokenizer starts afres
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
-#: Remembered words; beyond it a task forgets all and starts again.
+#: Remembered words; beyond it a task forgets those that it met only once.
 MAX_WORDS = 1 << 20
 SECTION_CHARS = 1 << 20
 Encode = Callable[[list[str]], list[list[int]]]
@@ -24,15 +24,15 @@ class _Rows:
     def __init__(self):
         self.start, self.ids, self.words = np.zeros(1024, np.int64), np.zeros(4096, np.int32), 0
 
-    def extend(self, found: list[list[int]]) -> None:
-        ends = self.start[self.words] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        begin, end, words = int(self.start[self.words]), int(ends[-1]), self.words + len(found)
+    def extend(self, sizes: np.ndarray, ids: np.ndarray) -> None:
+        ends = self.start[self.words] + np.cumsum(sizes)
+        begin, end, words = int(self.start[self.words]), int(ends[-1]), self.words + len(sizes)
         if words >= len(self.start):
             self.start = np.resize(self.start, 2 * words)
         if end > len(self.ids):
             self.ids = np.resize(self.ids, 2 * end)
         self.start[self.words + 1:words + 1], self.words = ends, words
-        self.ids[begin:end] = np.fromiter(chain.from_iterable(found), np.int32, end - begin)
+        self.ids[begin:end] = ids
 
     def take(self, at: np.ndarray) -> np.ndarray:
         sizes = self.start[at + 1] - self.start[at]
@@ -40,29 +40,50 @@ class _Rows:
         return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[at] - ends + sizes, sizes)]
 
 
+class _Places(dict):
+    """Numbers words as they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class WordTable:
     """The ids of words under one or more tokenizers, each given as a function from words to their ids."""
 
     def __init__(self, *encoders: Encode):
         self._encoders = encoders
-        self._forget()
+        self._places, self._rows = _Places(), [_Rows() for _ in encoders]
+        self._again = np.zeros(1024, bool)
 
     def _forget(self) -> None:
-        self._place: dict[str, int] = {}
-        self._rows = [_Rows() for _ in self._encoders]
+        """Keeps the words met again since the last time, unless they leave too little room."""
+        kept = np.flatnonzero(self._again[:len(self._places)])
+        if len(kept) > MAX_WORDS // 2:
+            kept = kept[:0]
+        words = list(self._places)
+        self._places = _Places((words[at], i) for i, at in enumerate(kept.tolist()))
+        for i, rows in enumerate(self._rows):
+            self._rows[i] = _Rows()
+            if len(kept):
+                self._rows[i].extend(np.diff(rows.start)[kept], rows.take(kept))
+        self._again[:] = False
 
     def look_up(self, words: list[str]) -> list[np.ndarray]:
         """For each tokenizer, the ids of all words in order."""
-        missing = set(words).difference(self._place)
-        if self._place and len(self._place) + len(missing) > MAX_WORDS:
+        if len(self._places) > MAX_WORDS:
             self._forget()
-            missing = set(words)
-        if missing:
-            new = list(missing)
+        known = len(self._places)
+        at = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+        if len(self._places) > len(self._again):
+            self._again = np.append(self._again, np.zeros(len(self._places), bool))
+        self._again[at[at < known]] = True
+        if len(self._places) > known:
+            new = list(islice(reversed(self._places), len(self._places) - known))[::-1]
             for encode, rows in zip(self._encoders, self._rows):
-                rows.extend(encode(new))
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
-        at = np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+                found = encode(new)
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                rows.extend(sizes, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())))
         return [rows.take(at) for rows in self._rows]
 
 
