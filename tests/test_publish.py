@@ -1,9 +1,15 @@
-import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine.museum import enrichment as en
+from vitrine.museum.fields import CONTROL_COLUMNS, CSV_FIELDS
 from vitrine.museum.gold import GOLD_CONTRACTS
-from vitrine.plans.models import gold_table
+from vitrine.plans import loads, models, snapshot
+from vitrine.sources.releases import Release, publish, published, read_published
+
+NOW = datetime(2026, 6, 20)
 
 
 def _artists(spark, names):
@@ -15,9 +21,93 @@ def _artists(spark, names):
                          .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def test_only_a_table_that_keeps_its_contract_is_published(spark, tmp_path):
-    clean, broken = str(tmp_path / "clean"), str(tmp_path / "broken")
-    assert gold_table(_artists(spark, ["Ada", "Ben"]), "dim_artists", clean).count() == 2
-    assert {r["artist_alpha_sort"] for r in spark.read.parquet(f"{clean}/dim_artists").collect()} == {"Ada", "Ben"}
-    staged = gold_table(_artists(spark, ["Ada", None]), "dim_artists", broken)
-    assert staged.count() == 2 and not os.path.exists(broken)
+def _names(spark, location):
+    return {r["artist_alpha_sort"] for r in read_published(spark, location, "dim_artists").collect()}
+
+
+def test_only_a_table_that_keeps_its_contract_takes_the_place_of_the_one_before(spark, tmp_path):
+    location = str(tmp_path)
+    assert models.gold_table(_artists(spark, ["Ada", "Ben"]), "dim_artists", location).count() == 2
+    assert models.gold_table(_artists(spark, ["Ada", None]), "dim_artists", location).count() == 2
+    assert _names(spark, location) == {"Ada", "Ben"}
+    models.gold_table(_artists(spark, ["Cy"]), "dim_artists", location)
+    assert _names(spark, location) == {"Cy"}
+
+
+def test_tables_of_a_release_become_visible_together(spark, tmp_path):
+    location = str(tmp_path)
+    assert published(spark, location) == {}
+    number = lambda n: spark.range(n).withColumn("part", F.lit("x")).select("part", "id")
+    for n in (1, 2):
+        release = Release(spark, location)
+        assert release.write(number(n), "a", "part").columns == ["part", "id"]
+        release.write(number(n), "b")
+        assert release.finish() == n
+    stopped = Release(spark, location)
+    stopped.write(number(3), "a")
+    assert [read_published(spark, location, t).count() for t in "ab"] == [2, 2]
+    assert {n for n, *_ in published(spark, location).values()} == {2}
+
+
+def test_gold_build_that_fails_midway_leaves_the_old_tables(spark, small, tmp_path):
+    location = str(tmp_path)
+    first = models.build_gold(spark, small, NOW, location, stop_on_error=False, run_suite=False, gated=False)
+    counts = {name: read_published(spark, location, name).count() for name in first.tables}
+    assert len(counts) == 4 and all(counts.values())
+
+    class Full(Release):
+        def write(self, df, name, partition_by=None):
+            if name == "fct_artwork_images":
+                raise OSError("disk full")
+            return super().write(df, name, partition_by)
+
+    with pytest.raises(OSError):
+        models.build_gold(spark, small, NOW, location, stop_on_error=False, run_suite=False, gated=False, release=Full(spark, location))
+    assert {name: (v[0], read_published(spark, location, name).count()) for name, v in published(spark, location).items()} == {
+        name: (1, n) for name, n in counts.items()}
+    models.build_gold(spark, small, NOW, location, stop_on_error=False, run_suite=False, gated=False)
+    assert {v[0] for v in published(spark, location).values()} == {2}
+
+
+def test_leases_of_a_failed_round_are_free_in_the_published_table(spark, small, tmp_path):
+    location = str(tmp_path)
+    control = spark.read.parquet(f"{small}/met_control.parquet").select(*CONTROL_COLUMNS)
+    raw = spark.read.parquet(f"{small}/met_objects_raw.parquet")
+
+    def broken(claimed, batch_id):
+        assert read_published(spark, location, "control").filter(F.col("claimed_by_batch") == batch_id).count() == claimed.count() > 0
+        raise ConnectionError("service is down")
+
+    with pytest.raises(ConnectionError):
+        en.enrich(control, snapshot.current_snapshot(spark, small), raw, broken, ["b-1"], 20, NOW, lambda df, name: publish(df, name, location))
+    left = read_published(spark, location, "control")
+    assert left.filter("claimed_by_batch = 'b-1'").isEmpty() and left.count() == control.count()
+
+
+def _lines(spark, rows):
+    given = spark.createDataFrame(rows, "source_file string, line_no long, object_id string, title string")
+    return given.select("source_file", "line_no", "object_id",
+                        *[F.col("title") if c == "title" else F.lit(None).cast("string").alias(c) for c in CSV_FIELDS])
+
+
+def test_snapshot_loads_log_every_file_and_add_to_what_is_there(spark, tmp_path):
+    location, times = str(tmp_path), [datetime(2026, 1, d) for d in (1, 2, 3)]
+    rows = _lines(spark, [("a", 1, "1", "old"), ("a", 2, "2", "first"), ("a", 3, "2", "last"), ("b", 1, "1", "new"), ("c", 1, "n/a", "junk")])
+    load = lambda df, **kw: {r["object_id"]: (r["title"], r["_batch_id"]) for r in
+                             snapshot.load_snapshot_files(spark, df, location, times, **kw).collect()}
+    assert load(rows, files=["a", "b", "c", "d"]) == {1: ("new", "b"), 2: ("last", "a")}
+    log = lambda: [(r["log_id"], r["batch_id"], r["status"], r["records_loaded"], r["error_message"] is None)
+                   for r in read_published(spark, location, "load_log").orderBy("log_id").collect()]
+    assert log() == [(1, "a", "success", 2, True), (2, "b", "success", 1, True), (3, "c", "failed", 0, False), (4, "d", "failed", 0, False)]
+    later = _lines(spark, [("e", 1, "3", "x"), ("e", 2, "4", "y")])
+    assert load(later, limit=1) == {1: ("new", "b"), 2: ("last", "a"), 3: ("x", "e")}
+    assert log()[4] == (5, "e", "success", 1, True)
+
+
+def test_append_to_the_bronze_table_returns_the_table(spark, small, tmp_path):
+    location = str(tmp_path / "agents")
+    spark.read.parquet(f"{small}/aic_agents_raw.parquet").write.parquet(location)
+    old = spark.read.parquet(location).count()
+    apart = loads.bronze_append(spark, small).count()
+    got = loads.bronze_append(spark, small, location=location)
+    assert got.count() == spark.read.parquet(location).count() == apart > old

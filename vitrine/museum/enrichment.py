@@ -273,9 +273,10 @@ def enrich(control: DataFrame, snapshot: DataFrame, raw: DataFrame, fetcher, bat
     outcomes and assembled objects, until a claim is empty or ``batch_ids`` run out.
 
     ``fetcher(claimed_ids, batch_id)`` returns final responses (see
-    ``fetch_outcomes``); ``store(df, name)`` writes a table and reads it back, which
-    cuts lineage and keeps a recomputed plan from fetching twice. Each object is
-    tried at most once per call. A failing round frees its leases and re-raises.
+    ``fetch_outcomes``); ``store(df, name)`` publishes the next ``control``, ``objects``, ``claimed``
+    or ``blocks`` table and reads it back, which cuts lineage and keeps a recomputed plan from
+    fetching twice. Each object is tried at most once per call. A failing round publishes the
+    control table with its leases freed and re-raises.
     Returns ``(control, raw, totals)``, totals one row per round.
     """
     spark = control.sparkSession

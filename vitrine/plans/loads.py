@@ -71,15 +71,19 @@ def aic_load_counts(spark: SparkSession, base: str, limit: int | None = None) ->
 
 def bronze_append(spark: SparkSession, base: str, batch_id: str = "aic-append-01", now: datetime = AS_OF,
                   source: str = AIC, location: str | None = None) -> DataFrame:
-    """Agent Bronze with every valid document of the newest agent dump appended. The new rows
-    are written as further files, to ``location`` or a new folder; old files stay as they are."""
-    bronze = read_table(spark, base, "aic_agents_raw")
+    """Agent Bronze with every valid document of the newest agent dump appended.
+
+    ``location`` is the Bronze table to append to; its old files stay as they are, and the table is read
+    after the append. Without one the new rows go to a new folder and are returned below those of ``base``.
+    """
+    bronze = spark.read.parquet(location) if location else read_table(spark, base, "aic_agents_raw")
     docs = parse_json_documents(read_table(spark, base, "aic_agent_docs")).select(
         F.col("id").alias("agent_id"), F.col("doc"))
-    new = envelope.stamp_envelope(docs, "agent_id", "doc", source, batch_id, now)
-    location = location or scratch_path(spark, "aic_agents_appended")
-    envelope.write_append(new.select(*bronze.columns), location)
-    return envelope.append_bronze(bronze, spark.read.parquet(location))
+    new = envelope.stamp_envelope(docs, "agent_id", "doc", source, batch_id, now).select(*bronze.columns)
+    target = location or scratch_path(spark, "aic_agents_appended")
+    envelope.write_append(new, target)
+    written = spark.read.parquet(target)
+    return written if location else bronze.unionByName(written)
 
 
 def parquet_to_envelope(spark: SparkSession, base: str, key: str = "object_id", source: str = MET,

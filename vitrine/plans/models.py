@@ -18,9 +18,13 @@ from vitrine.museum.checks import declared_suite, with_silver_models
 from vitrine.operators.quality import ContractError, contract_violations, run_checks, schema_mismatches
 from vitrine.plans.params import AS_OF
 from vitrine.session import scratch_path
+from vitrine.sources.releases import Release
 from vitrine.sources.tables import read_table
 
 
+BRONZE_TABLES = ("met_objects_raw", "aic_artworks_raw", "aic_agents_raw")
+
+
 class BuildStopped(RuntimeError):
     """An error-level check or a Gold contract failed; nothing further was built."""
 
@@ -91,56 +95,60 @@ def gold_frames(spark: SparkSession, base: str, now: datetime = AS_OF) -> dict:
 PARTITIONED_BY = {"fct_artwork_images": "source_system"}
 
 
-def _write(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Writes a Gold table to a new folder under ``location`` and reads it back."""
-    writer = df.write.mode("errorifexists")
-    if name in PARTITIONED_BY:
-        writer = writer.partitionBy(PARTITIONED_BY[name])
-    writer.parquet(f"{location}/{name}")
-    return df.sparkSession.read.parquet(f"{location}/{name}").select(*df.columns)
-
-
-def _write_and_check(df: DataFrame, name: str, location: str):
+def _write_and_check(df: DataFrame, name: str, release: Release):
     schema, required, unique = gold.GOLD_CONTRACTS[name]
     problems = schema_mismatches(df, schema)
     if problems:
         raise ContractError(f"{name}: schema differs from its contract: {problems}")
-    written = _write(df.select(*schema.names), name, location)
+    written = release.write(df.select(*schema.names), name, PARTITIONED_BY.get(name))
     return written, contract_violations(written, name, required, unique)
 
 
 def gold_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Writes one Gold table to a staging folder and returns the staged rows.
+    """Writes one Gold table and returns the written rows.
 
     A schema that differs from the table's contract raises. With ``location`` the table is
-    also published there, unless a row breaks the contract; then nothing is written to it.
+    also published there, unless a row breaks the contract; then readers keep the one before.
     """
-    staged, violations = _write_and_check(df, name, scratch_path(df.sparkSession, "gold"))
+    release = Release(df.sparkSession, location or scratch_path(df.sparkSession, "gold"))
+    staged, violations = _write_and_check(df, name, release)
     if location and violations.isEmpty():
-        _write(staged, name, location)
+        release.finish()
     return staged
 
 
+def bronze_as_of(tables: dict, now: datetime) -> dict:
+    """Bronze as it stood at ``now``: later rows are left out, later deletions undone."""
+    before = {name: df.filter(F.col("_extracted_at") < F.lit(now)) for name, df in tables.items()}
+    works = before["aic_artworks_raw"]
+    undone = F.col("_is_deleted") & (F.col("_deleted_at") >= F.lit(now))
+    before["aic_artworks_raw"] = works.withColumn("_is_deleted", F.when(undone, False).otherwise(F.col("_is_deleted")))
+    return before
+
+
 def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None,
-               stop_on_error: bool = True, run_suite: bool = True) -> GoldBuild:
-    """Builds the Gold tables in dependency order in a staging folder, and publishes them.
+               stop_on_error: bool = True, run_suite: bool = True, raw: dict | None = None,
+               release: Release | None = None, gated: bool = True) -> GoldBuild:
+    """Builds the Gold tables in dependency order, and publishes them together.
 
     Each table is written to a new folder, read back, and its contract (schema,
     required columns, unique key) is checked on the written data; the catalog is
     built from the read-back tables so no upstream plan runs twice. With
     ``stop_on_error`` a contract violation or an error-level check failure raises
     ``BuildStopped``; otherwise the report is kept on the result. Only a build that passes
-    every gate is written to ``location``, a new folder; without one nothing is published.
+    every gate is published at ``location``, where it takes the place of the build before;
+    without one nothing is published. Without ``gated`` only failures of the build itself keep it back. ``raw`` holds Bronze tables to use instead of those in ``base``.
     """
-    staging = scratch_path(spark, "gold")
-    met_raw = read_table(spark, base, "met_objects_raw")
-    aic_raw = read_table(spark, base, "aic_artworks_raw")
-    agents = silver.aic_artists(read_table(spark, base, "aic_agents_raw"))
+    release = release or Release(spark, location or scratch_path(spark, "gold"))
+    staging = release.folder
+    raw = {name: read_table(spark, base, name) for name in BRONZE_TABLES} | (raw or {})
+    met_raw, aic_raw = raw["met_objects_raw"], raw["aic_artworks_raw"]
+    agents = silver.aic_artists(raw["aic_agents_raw"])
     build = GoldBuild(location=staging)
     reports = []
 
     def stage(df, name):
-        written, bad = _write_and_check(df, name, staging)
+        written, bad = _write_and_check(df, name, release)
         bad = bad.cache()
         if stop_on_error and bad.limit(1).count() > 0:
             detail = ", ".join(f"{r['constraint']}={r['violations']}" for r in bad.collect())
@@ -161,7 +169,7 @@ def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location:
     if run_suite:
         tables = {
             "met_objects_raw": met_raw, "aic_artworks_raw": aic_raw,
-            "aic_agents_raw": read_table(spark, base, "aic_agents_raw"),
+            "aic_agents_raw": raw["aic_agents_raw"],
             "met_control": read_table(spark, base, "met_control"),
             **build.tables,
         }
@@ -176,9 +184,8 @@ def build_gold(spark: SparkSession, base: str, now: datetime = AS_OF, location:
             if blocking:
                 raise BuildStopped("error-level checks failed: "
                                    + ", ".join(f"{r['check_name']}={r['failures']}" for r in blocking))
-    if location and build.violations.isEmpty() and (build.checks is None or build.checks.filter("blocking").isEmpty()):
-        for name, table in build.tables.items():
-            _write(table, name, location)
+    if location and (not gated or build.violations.isEmpty() and (build.checks is None or build.checks.filter("blocking").isEmpty())):
+        release.finish()
     return build
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.museum import snapshot as snap
 from vitrine.museum.fields import MET
-from vitrine.museum.reports import record_run
+from vitrine.operators.merge import upsert
 from vitrine.plans.params import AS_OF, CSV_LOAD_TIMES
 from vitrine.session import materialize, scratch_path
+from vitrine.sources.releases import Release, published, read_published
 from vitrine.sources.tables import read_table
 
 
@@ -37,43 +39,46 @@ def current_snapshot(spark: SparkSession, base: str,
     return snap.latest_snapshot(rows, files, snap.pad_load_times(load_times, len(files), AS_OF))
 
 
-def load_snapshot_files(spark: SparkSession, base: str, load_times: Sequence[datetime] = CSV_LOAD_TIMES,
-                        log: DataFrame | None = None, location: str | None = None):
-    """Loads the export files one by one, in name order, into the keyed snapshot.
+LOAD_LOG = ("log_id bigint, source_system string, batch_id string, records_loaded bigint, started_at timestamp_ntz,"
+            " completed_at timestamp_ntz, status string, error_message string")
+
 
-    Each file is validated (it must hold data lines), normalized, deduplicated (the
-    last duplicate wins) and merged; the snapshot after each file is written to a
-    new folder, which cuts the lineage between loads, and each file adds a
-    ``success`` row with its staged count to the load log. Returns
-    ``(snapshot, log)``.
+def load_snapshot_files(spark: SparkSession, rows: DataFrame, location: str, load_times: Sequence[datetime] = CSV_LOAD_TIMES,
+                        files: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Loads export files, in name order, into the snapshot published at ``location`` and returns it.
+
+    ``rows`` are raw export lines. ``files`` names the deliveries expected, by default those that have
+    lines; one without a single valid id is refused. Each file leaves a row in ``load_log``, which is
+    published together with ``met_snapshot``: the number of its ids, or why it was refused. All files are merged
+    in one pass, since a later file replaces an id whole. ``limit`` loads only so many lines of each
+    file, the first ones, to try a load out.
     """
-    rows = normalized_rows(spark, base)
-    raw = read_table(spark, base, "met_csv_rows")
-    files = snap.file_order(raw)
-    load_times = snap.pad_load_times(load_times, len(files), AS_OF)
-    lines = {r["source_file"]: r["n"] for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-    location = location or scratch_path(spark, "met_snapshot")
-    target = snap.empty_snapshot(spark)
-    log = log if log is not None else spark.createDataFrame(
-        [], "log_id bigint, source_system string, batch_id string, records_loaded bigint, started_at timestamp_ntz,"
-            " completed_at timestamp_ntz, status string, error_message string")
-    for k, (name, now) in enumerate(zip(files, load_times)):
-        if not lines.get(name):
-            raise ValueError(f"{name}: no data lines; refusing to load")
-        file_rows = rows.filter(F.col("source_file") == name)
-        staged = file_rows.select("object_id").distinct().count()
-        target = snap.merge_file(target, file_rows, name, now)
-        target.write.parquet(f"{location}/load={k:04d}")
-        target = spark.read.parquet(f"{location}/load={k:04d}")
-        log = materialize(record_run(log, now, open_batch=name, open_source=MET), "load_log")
-        log = materialize(record_run(log, now, close_batch=name, close_status="success", records=staged), "load_log")
-    return target, log
-
-
-def met_snapshot_load(spark: SparkSession, base: str, load_times: Sequence[datetime] = CSV_LOAD_TIMES) -> DataFrame:
+    files = sorted(files) if files else snap.file_order(rows)
+    times = snap.pad_load_times(load_times, len(files), AS_OF)
+    valid = snap.normalize_csv_rows(rows.filter(F.col("source_file").isin(files)))
+    if limit is not None:
+        first = [valid.filter(F.col("source_file") == name).orderBy("line_no").limit(limit) for name in files]
+        valid = reduce(DataFrame.unionByName, first)
+    ids = {r["source_file"]: r["n"] for r in valid.groupBy("source_file").agg(F.count_distinct("object_id").alias("n")).collect()}
+    loaded = snap.latest_snapshot(valid, files, times)
+    before = published(spark, location)
+    log = read_published(spark, location, "load_log") if "load_log" in before else spark.createDataFrame([], LOAD_LOG)
+    last = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    runs = [(last + i, MET, name, ids.get(name, 0), when, when, "success" if name in ids else "failed",
+             None if name in ids else "no line with a valid object id") for i, (name, when) in enumerate(zip(files, times), 1)]
+    release = Release(spark, location)
+    target = read_published(spark, location, "met_snapshot") if "met_snapshot" in before else None
+    written = release.write(loaded if target is None else upsert(target, loaded, "object_id"), "met_snapshot")
+    release.write(log.unionByName(spark.createDataFrame(runs, LOAD_LOG)), "load_log")
+    release.finish()
+    return written
+
+
+def met_snapshot_load(spark: SparkSession, base: str, load_times: Sequence[datetime] = CSV_LOAD_TIMES,
+                      location: str | None = None, limit: int | None = None) -> DataFrame:
     """The keyed Bronze snapshot after loading every export file in name order."""
-    target, _ = load_snapshot_files(spark, base, load_times)
-    return target.select(*snap.SNAPSHOT_COLUMNS)
+    location = location or scratch_path(spark, "met_snapshot")
+    return load_snapshot_files(spark, read_table(spark, base, "met_csv_rows"), location, load_times, limit=limit)
 
 
 def met_load_counts(spark: SparkSession, base: str) -> DataFrame:

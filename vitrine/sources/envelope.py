@@ -29,11 +29,6 @@ def stamp_envelope(records: DataFrame, key: str, payload: str, source: str, batc
         F.lit(source).alias("_source_system"), F.lit(batch_id).alias("_batch_id"))
 
 
-def append_bronze(target: DataFrame, records: DataFrame) -> DataFrame:
-    """Bronze after an append: old rows untouched, new rows added, no dedup."""
-    return target.unionByName(records.select(*target.columns))
-
-
 def write_append(records: DataFrame, path: str) -> None:
     """Appends envelope rows to the Bronze table at ``path`` without rewriting old files."""
     records.write.mode("append").parquet(path)
