@@ -73,21 +73,33 @@ def declared_suite() -> list:
                 lambda t: q.check_row_count(s(t, "met_artists"), *ROW_COUNT_BOUNDS["met_artists"]), verdict=True),
         q.Check("met_artists_id_unique", "error", lambda t: q.check_unique(s(t, "met_artists"), "artist_id")),
         q.Check("dim_artworks_id_unique", "error", lambda t: q.check_unique(t["dim_artworks"], "artwork_id")),
-        q.Check("met_artworks_id_not_null", "error", lambda t: q.check_not_null(s(t, "met_artworks"), "object_id")),
+        q.Check("met_artworks_id_not_null", "error", lambda t: q.check_not_null(s(t, "met_artworks"), "object_id"),
+                table="met_artworks", failing=F.col("object_id").isNull()),
         q.Check("control_status_values", "error",
-                lambda t: q.check_accepted_values(t["met_control"], "enrichment_status", CONTROL_STATUSES)),
+                lambda t: q.check_accepted_values(t["met_control"], "enrichment_status", CONTROL_STATUSES),
+                table="met_control", failing=~F.col("enrichment_status").isin(*CONTROL_STATUSES)),
         q.Check("aic_artist_relationship", "warn",
                 lambda t: q.check_relationship(s(t, "aic_artworks"), "artist_id", s(t, "aic_artists"), "agent_id")),
         q.Check("met_image_url_pattern", "warn",
-                lambda t: q.check_prefix(s(t, "met_images"), "image_url", MET_IMAGE_PREFIX)),
+                lambda t: q.check_prefix(s(t, "met_images"), "image_url", MET_IMAGE_PREFIX),
+                table="met_images", failing=~F.col("image_url").startswith(MET_IMAGE_PREFIX)),
         q.Check("aic_image_id_uuid", "warn",
                 lambda t: q.check_regex(s(t, "aic_images").filter(F.col("image_type") == "primary"),
-                                        "source_image_id", UUID_PATTERN)),
+                                        "source_image_id", UUID_PATTERN),
+                table="aic_images", failing=(F.col("image_type") == "primary") & ~F.col("source_image_id").rlike(UUID_PATTERN)),
         q.Check("aic_artist_match_rate", "error",
                 lambda t: aic_artist_match_rate(t["dim_artworks"], s(t, "aic_artworks")), verdict=True),
     ]
 
 
+#: The table that each declared check is about.
+CHECKED_TABLES = {
+    "met_artists_rows": "met_artists", "met_artists_id_unique": "met_artists", "dim_artworks_id_unique": "dim_artworks",
+    "aic_artist_match_rate": "dim_artworks", "met_artworks_id_not_null": "met_artworks", "control_status_values": "met_control",
+    "aic_artist_relationship": "aic_artworks", "met_image_url_pattern": "met_images", "aic_image_id_uuid": "aic_images",
+}
+
+
 def image_url_violations(met_images: DataFrame, aic_images: DataFrame) -> DataFrame:
     """Image URLs and ids that break the declared patterns, one row per (rule, value)."""
     met = q.check_prefix(met_images, "image_url", MET_IMAGE_PREFIX).select(

@@ -138,51 +138,54 @@ class ContractError(RuntimeError):
     """A table broke its declared contract and was not published."""
 
 
-def enforce_contract(df: DataFrame, table: str, schema: StructType, required: Sequence[str],
-                     unique: str) -> DataFrame:
-    """Returns ``df`` when its schema, required columns and unique key hold; raises
-    ``ContractError`` otherwise. Costs one aggregate and one grouped count."""
-    problems = schema_mismatches(df, schema)
-    if problems:
-        raise ContractError(f"{table}: schema differs from its contract: {problems}")
-    bad = contract_violations(df, table, required, unique).collect()
-    if bad:
-        raise ContractError(f"{table}: " + ", ".join(f"{r['constraint']}={r['violations']}" for r in bad))
-    return df
-
-
 @dataclass(frozen=True)
 class Check:
     """One declared check: a name, a severity ('error' or 'warn') and a function of
     the named tables that returns failing rows, or a one-row verdict with a
-    ``passed`` column (such checks count one failure when they do not pass)."""
+    ``passed`` column (such checks count one failure when they do not pass). A check of
+    single rows also names its ``table`` and the condition of ``failing`` rows, so that all
+    such checks of a table are counted in one pass."""
 
     name: str
     severity: str
     run: object
     verdict: bool = False
+    table: str | None = None
+    failing: Column | None = None
+
+
+def count_failures(tables: dict, suite: Sequence[Check]) -> dict[str, int]:
+    """Failures by check name: one aggregate per table for checks of rows, one for each other check."""
+    found, together = {}, {}
+    for check in suite:
+        if check.failing is not None and check.table in tables:
+            together.setdefault(check.table, []).append(check)
+            continue
+        failed = F.count_if(~F.col("passed")) if check.verdict else F.count(F.lit(1))
+        found[check.name] = check.run(tables).agg(failed).first()[0]
+    for name, checks in together.items():
+        counts = tables[name].agg(*[F.count_if(c.failing).alias(c.name) for c in checks]).first()
+        found.update(counts.asDict())
+    return found
 
 
 def run_checks(tables: dict, suite: Sequence[Check], failures_path: str | None = None) -> DataFrame:
     """One report row per check: check_name, severity, failures, passed, blocking.
 
-    When ``failures_path`` is given, each check's failing rows are stored under it
-    as Parquet, one folder per check.
+    When ``failures_path`` is given, the failing rows of each failed check are stored under
+    it as Parquet, one folder per check.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = None
+    found = count_failures(tables, suite)
     for check in suite:
-        result = check.run(tables)
-        if failures_path:
-            result.write.mode("overwrite").parquet(f"{failures_path.rstrip('/')}/{check.name}")
-            result = spark.read.parquet(f"{failures_path.rstrip('/')}/{check.name}")
-        if check.verdict:
-            failures = result.agg(F.count_if(~F.col("passed")).cast("bigint").alias("failures"))
-        else:
-            failures = result.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-        row = failures.select(F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"),
-                              "failures")
-        rows = row if rows is None else rows.unionByName(row)
-    return rows.select("check_name", "severity", "failures",
-                       (F.col("failures") == 0).alias("passed"),
-                       ((F.col("severity") == "error") & (F.col("failures") > 0)).alias("blocking"))
+        if failures_path and found[check.name]:
+            check.run(tables).write.mode("overwrite").parquet(f"{failures_path.rstrip('/')}/{check.name}")
+    rows = [(c.name, c.severity, found[c.name], not found[c.name], c.severity == "error" and found[c.name] > 0) for c in suite]
+    return spark.createDataFrame(rows, "check_name string, severity string, failures bigint, passed boolean, blocking boolean")
+
+
+def contract_checks(table: str, required: Sequence[str], unique: str) -> list[Check]:
+    """The required columns and the unique key of a table as checks, named ``<table>.<constraint>``."""
+    nulls = [Check(f"{table}.not_null:{c}", "error", lambda t, c=c: check_not_null(t[table], c), table=table, failing=F.col(c).isNull())
+             for c in required]
+    return [*nulls, Check(f"{table}.unique:{unique}", "error", lambda t: check_unique(t[table], unique))]

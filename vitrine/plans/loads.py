@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vitrine.museum import aic
 from vitrine.museum.fields import AIC, MET
@@ -14,7 +14,8 @@ from vitrine.plans.params import AS_OF
 from vitrine.session import materialize, scratch_path
 from vitrine.sources import envelope
 from vitrine.sources.json_docs import parse_json_documents
-from vitrine.sources.ndjson import write_ndjson
+from vitrine.sources.ndjson import read_deliveries, write_ndjson
+from vitrine.sources.releases import publish, published, read_published
 from vitrine.sources.tables import read_table
 
 DUMP_BATCH = "aic-full-2026-06"
@@ -98,3 +99,45 @@ def bronze_ndjson_export(spark: SparkSession, base: str, rows_per_file: int = 50
     raw = read_table(spark, base, "met_objects_raw")
     return write_ndjson(raw, location or scratch_path(spark, "met_objects_ndjson"), rows_per_file,
                         json_cols=["raw_payload"])
+
+
+ENVELOPE = "object_id bigint, raw_payload string, _extracted_at timestamp_ntz, _source_system string, _batch_id string"
+
+
+def load_ndjson_batches(spark: SparkSession, deliveries: str, location: str, schema: str = ENVELOPE) -> DataFrame:
+    """Loads NDJSON deliveries into the Bronze table ``<location>/bronze``, each as a whole or not at all.
+
+    ``deliveries`` holds a folder ``delivery=<batch id>`` for every batch. One broken line keeps its whole
+    batch out; the others are appended in a single job, which Spark commits as a whole. The log, published as
+    ``batch_log``, first shows the batches as running and then how they ended; it is returned for these batches.
+    A batch that it lists as a success, or that Bronze holds already, is not loaded again.
+    """
+    lines = read_deliveries(spark, deliveries, schema)
+    before = read_published(spark, location, "batch_log") if published(spark, location) else None
+    if before is not None:
+        lines = lines.join(before.filter("status = 'success'").select(F.col("batch_id").alias("delivery")), "delivery", "left_anti")
+    verdicts = materialize(lines.groupBy("delivery").agg(
+        F.count("broken").alias("broken"), F.count("*").alias("n"), F.min("_extracted_at").alias("first"),
+        F.max("_extracted_at").alias("last")), "verdicts")
+    sound = F.col("broken") == 0
+
+    def log(status: Column, closed: Column) -> DataFrame:
+        message = F.concat(F.col("broken").cast("string"), F.lit(" of "), F.col("n").cast("string"), F.lit(" lines are no valid records"))
+        return verdicts.select(
+            F.col("delivery").alias("batch_id"), status.alias("status"), F.when(closed, F.when(sound, F.col("n")).otherwise(0)).alias("records_loaded"),
+            F.when(closed & sound, F.col("first")).alias("first_extracted_at"), F.when(closed & sound, F.col("last")).alias("last_extracted_at"),
+            F.when(closed & ~sound, message).alias("error_message"))
+
+    def keep(rows: DataFrame) -> None:
+        others = None if before is None else before.join(rows.select("batch_id"), "batch_id", "left_anti")
+        publish(rows if others is None else others.unionByName(rows), "batch_log", location)
+
+    keep(log(F.lit("running"), F.lit(False)))
+    bronze = f"{location.rstrip('/')}/bronze"
+    good = verdicts.filter(sound).select("delivery")
+    if before is not None:  # a load that broke off before it closed its log may have appended them
+        good = good.join(spark.read.schema(schema).parquet(bronze).select(F.col("_batch_id").alias("delivery")), "delivery", "left_anti")
+    envelope.write_append(lines.join(materialize(good, "sound"), "delivery", "left_semi").drop("delivery", "broken"), bronze)
+    ended = log(F.when(sound, "success").otherwise("failed"), F.lit(True))
+    keep(ended)
+    return ended

@@ -14,8 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.museum import gold, silver
-from vitrine.museum.checks import declared_suite, with_silver_models
-from vitrine.operators.quality import ContractError, contract_violations, run_checks, schema_mismatches
+from vitrine.museum.checks import CHECKED_TABLES, declared_suite, with_silver_models
+from vitrine.operators.quality import ContractError, contract_checks, contract_violations, run_checks, schema_mismatches
 from vitrine.plans.params import AS_OF
 from vitrine.session import scratch_path
 from vitrine.sources.releases import Release
@@ -216,3 +216,31 @@ def openaccess_catalog(spark: SparkSession, base: str, now: datetime = AS_OF,
     """
     build = build_gold(spark, base, now, location=location, stop_on_error=stop_on_error)
     return build.tables["openaccess_catalog"]
+
+
+def gold_build_report(spark: SparkSession, base: str, now: datetime = AS_OF, location: str | None = None) -> DataFrame:
+    """Builds Gold and reports every gate; publishes all Gold tables at ``location`` only if none blocks.
+
+    Gates are the constraints of the Gold tables and the declared checks. The report is kept as
+    ``build_report`` at ``<location>_reports``, also for a blocked build, with the failing rows of failed gates in its folder.
+    """
+    location = location or scratch_path(spark, "gold")
+    release, reports = Release(spark, location), Release(spark, f"{location.rstrip('/')}_reports")
+    build = build_gold(spark, base, now, stop_on_error=False, run_suite=False, release=release)
+    raw = {name: read_table(spark, base, name) for name in (*BRONZE_TABLES, "met_control")}
+    tables, persisted = with_silver_models({**raw, **build.tables})
+    contracts = [c for name, (_, required, unique) in gold.GOLD_CONTRACTS.items() for c in contract_checks(name, required, unique)]
+    gates = run_checks(tables, [*contracts, *declared_suite()], failures_path=f"{reports.folder}/failing_rows")
+    for df in persisted:
+        df.unpersist()
+    blocked = not gates.filter("blocking").isEmpty()
+    if not blocked:
+        release.finish()
+    of_contract = F.col("check_name").contains(".")
+    checked = F.create_map(*[F.lit(x) for pair in CHECKED_TABLES.items() for x in pair])
+    report = reports.write(gates.select(
+        F.when(of_contract, F.substring_index("check_name", ".", 1)).otherwise(checked[F.col("check_name")]).alias("table_name"),
+        F.substring_index("check_name", ".", -1).alias("gate"), F.when(of_contract, "contract").otherwise("check").alias("gate_type"),
+        "severity", "failures", "passed", "blocking", F.lit(not blocked).alias("published")), "build_report")
+    reports.finish()
+    return report

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.museum import enrichment as en
 from vitrine.museum import reports as rp
+from vitrine.museum.refreshes import late_refreshes, refresh_times
 from vitrine.museum.snapshot import SNAPSHOT_COLUMNS
+from vitrine.museum.throttling import throttle_report
 from vitrine.operators.profile import column_profile
 from vitrine.plans.params import AS_OF
 from vitrine.plans.snapshot import current_snapshot
@@ -155,3 +157,13 @@ def load_log_record_run(spark: SparkSession, base: str, now: datetime = AS_OF,
     oldest = log.filter("status = 'running'").orderBy("log_id").limit(1).select("batch_id").scalar()
     closed = rp.record_run(log, now, close_batch=oldest, close_status="failed", records=0, error="x" * 1500)
     return rp.record_run(closed, now, open_batch=open_batch, open_source=open_source)
+
+
+def enrichment_throttle_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per enrichment batch: throttled answers, the pauses they demanded, and requests sent too early."""
+    return throttle_report(read_table(spark, base, "met_request_log"))
+
+
+def refresh_sla_breaches(spark: SparkSession, base: str, now: datetime = datetime(2026, 7, 1)) -> DataFrame:
+    """Every period in which a source or Gold went without a refresh for longer than its limit."""
+    return late_refreshes(refresh_times(read_table(spark, base, "load_log"), read_table(spark, base, "run_steps")), now)

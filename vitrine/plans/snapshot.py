@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.museum import snapshot as snap
 from vitrine.museum.fields import MET
+from vitrine.museum.history import object_history
 from vitrine.operators.merge import upsert
 from vitrine.plans.params import AS_OF, CSV_LOAD_TIMES
 from vitrine.session import materialize, scratch_path
-from vitrine.sources.releases import Release, published, read_published
+from vitrine.sources.releases import Release, publish, published, read_published
 from vitrine.sources.tables import read_table
 
 
@@ -98,3 +99,10 @@ def met_snapshot_tombstones(spark: SparkSession, base: str,
     files = snap.file_order(read_table(spark, base, "met_csv_rows"))
     times = snap.pad_load_times(load_times, len(files), AS_OF)
     return materialize(snap.tombstoned_snapshot(normalized_rows(spark, base), files, times), "met_snapshot_tombstones")
+
+
+def met_object_history(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Every version of every object across the export files, published as ``met_object_history``."""
+    rows = normalized_rows(spark, base)
+    history = object_history(rows, snap.file_order(rows))
+    return publish(history, "met_object_history", location or scratch_path(spark, "history"))
