@@ -45,14 +45,16 @@ def near_groups(ids: np.ndarray, items: np.ndarray, near: Near) -> list[list[int
     return [sorted(g) for g in groups.values()]
 
 
-def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.Column], F.Column] | None = None) -> DataFrame:
+def bucket_links(keyed: DataFrame, near: Near, near_pair: Callable[[F.Column, F.Column], F.Column] | None = None,
+                 prepare: Callable[[np.ndarray], np.ndarray] = lambda items: items) -> DataFrame:
     """``(src, dst)`` links from rows ``(key, id, item)`` with distinct (key, id).
 
     ``near`` tests one item against an array of items. ``near_pair`` may state the same test
     as a column expression, the same for either order, which then decides buckets of two.
+    ``prepare`` may turn the items of a bucket into what ``near`` compares.
     """
     kind = keyed.schema["id"].dataType.simpleString()
-    found, pairs = _search(keyed, near_pair, lambda ids, items: list(zip(*spanning_links(ids, items, near))),
+    found, pairs = _search(keyed, near_pair, lambda ids, items: list(zip(*spanning_links(ids, prepare(items), near))),
                            {"src": kind, "dst": kind})
     if pairs is not None:
         found = found.unionByName(pairs.select(F.col("low_id").alias("src"), F.col("high_id").alias("dst")))

@@ -33,6 +33,9 @@ HASH_BITS = 56
 MAX_BITS = 22
 #: Edit similarity 0.8 allows lengths of two to three, which are 4.7 eighths, and one for rounding.
 MAX_LENGTHS = 5
+#: Share of the different words of the shorter line that a near copy has too. Lines of edit similarity 0.8 share
+#: two thirds and more unless most of their words have typing errors; others that share a run rarely have half.
+SHARED_WORDS = 0.5
 #: Texts are marked in pieces of about this many bytes; each word takes 64 bytes while its bits are counted.
 MARK_BYTES = 1 << 18
 
@@ -113,14 +116,21 @@ def _near_pair(a: Column, b: Column) -> Column:
     return (F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << HASH_BITS) - 1)) <= MAX_BITS) & (F.abs(lengths) <= MAX_LENGTHS)
 
 
-def _near_lines(one: dict, many: np.ndarray) -> np.ndarray:
-    """Compares the texts of the lines whose marks are near; a group holds many that are near to others only."""
-    near = _near_marks(one["mark"], np.array([x["mark"] for x in many], np.int64))
-    text, total = one["text"], len(one["text"])
+def _line_items(items: np.ndarray) -> np.ndarray:
+    rows = [(x["mark"], len(x["text"]), x["text"], frozenset(x["text"].split(" "))) for x in items]
+    return np.array(rows, [("mark", "<i8"), ("length", "<i8"), ("text", object), ("words", object)])
+
+
+def _near_lines(one: np.void, many: np.ndarray) -> np.ndarray:
+    """Compares the texts of the lines whose marks are near and that share enough words; a group holds
+    many that are near to others only."""
+    text, words, total = one["text"], one["words"], one["length"] + many["length"]
+    # lengths too far apart exclude the similarity
+    near = _near_marks(one["mark"], many["mark"]) & (2 * np.minimum(one["length"], many["length"]) >= MIN_SIMILARITY * total)
     for i in np.flatnonzero(near):
-        other = many[i]["text"]
-        # lengths too far apart exclude the similarity
-        near[i] = 2 * min(total, len(other)) >= MIN_SIMILARITY * (total + len(other)) and similarity(text, other) >= MIN_SIMILARITY
+        other = many[i]
+        near[i] = (len(words & other["words"]) >= SHARED_WORDS * min(len(words), len(other["words"]))
+                   and similarity(text, other["text"]) >= MIN_SIMILARITY)
     return near
 
 
@@ -140,7 +150,7 @@ def near_line_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.transform("wanted", lambda w: F.struct(w["line"].alias("id"), F.struct(
             w["mark"].alias("mark"), plain(F.get("lines", w["line_no"])).alias("text")).alias("item")))).alias("t"))
     keyed_texts = materialize(likely.join(texts.select("t.*"), "id").select("key", "id", "item"), "likely_texts")
-    return connected_components(bucket_links(keyed_texts, _near_lines)).withColumnRenamed("node", "line")
+    return connected_components(bucket_links(keyed_texts, _near_lines, prepare=_line_items)).withColumnRenamed("node", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
