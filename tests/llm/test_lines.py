@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from vitrine.llm import lines, sequences
 
@@ -9,6 +10,16 @@ def test_similarity():
     assert sequences.similarity("", "") == 1 and sequences.similarity("a", "") == 0
 
 
+def test_longest_selection_in_order():
+    rng = random.Random(1)
+    for _ in range(200):
+        places = rng.sample(range(20), rng.randint(0, 7))
+        found = sequences.in_order(range(len(places)), places)
+        assert found == sorted(found) and [places[i] for i in found] == sorted(places[i] for i in found)
+        assert len(found) == max(sum(chosen) for chosen in product((0, 1), repeat=len(places)) if (
+            kept := [p for p, c in zip(places, chosen) if c]) == sorted(kept))
+
+
 def test_repeated_and_altered_lines_go(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))

@@ -9,6 +9,7 @@ compared in full.  Each group keeps its first occurrence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vitrine.llm.buckets import broadcast_if_small, bucket_groups, bucket_links
-from vitrine.llm.sequences import similarity
+from vitrine.llm.sequences import common_length, in_order, similarity
 from vitrine.llm.words import mix, shingle_hashes, split_words, text_blocks
 from vitrine.operators.graph import connected_components
 from vitrine.session import materialize
@@ -33,9 +34,11 @@ HASH_BITS = 56
 MAX_BITS = 22
 #: Edit similarity 0.8 allows lengths of two to three, which are 4.7 eighths, and one for rounding.
 MAX_LENGTHS = 5
-#: Share of the different words of the shorter line that a near copy has too. Lines of edit similarity 0.8 share
-#: two thirds and more unless most of their words have typing errors; others that share a run rarely have half.
+#: Share of the words that a line holds once which a near copy has too, in the same order. Lines of edit similarity
+#: 0.8 share two thirds and more unless most of their words have typing errors; others rarely share half.
 SHARED_WORDS = 0.5
+#: How much similarity a comparison between shared words may miss.
+LACKING = 0.1
 #: Texts are marked in pieces of about this many bytes; each word takes 64 bytes while its bits are counted.
 MARK_BYTES = 1 << 18
 
@@ -117,20 +120,47 @@ def _near_pair(a: Column, b: Column) -> Column:
 
 
 def _line_items(items: np.ndarray) -> np.ndarray:
-    rows = [(x["mark"], len(x["text"]), x["text"], frozenset(x["text"].split(" "))) for x in items]
-    return np.array(rows, [("mark", "<i8"), ("length", "<i8"), ("text", object), ("words", object)])
+    """Marks, lengths and words, and the places of the words that a line holds once."""
+    rows = []
+    for x in items:
+        words = x["text"].split(" ")
+        seen = Counter(words)
+        rows.append((x["mark"], len(x["text"]), words, {w: i for i, w in enumerate(words) if seen[w] == 1}))
+    out = np.empty(len(rows), [("mark", "<i8"), ("length", "<i8"), ("words", object), ("once", object)])
+    out[:] = rows
+    return out
+
+
+def _similar(a: np.void, b: np.void) -> bool:
+    """Whether the edit similarity is high enough. Words that both lines hold once, in the same order, decide most
+    cases: too few of them mean unlike lines; otherwise only what lies between them is compared. That finds
+    nearly all that the lines have in common, so they are compared as a whole only if little is lacking."""
+    once_a, once_b = a["once"], b["once"]
+    shared, least = once_a.keys() & once_b.keys(), SHARED_WORDS * min(len(once_a), len(once_b))
+    if len(shared) < least:
+        return False
+    chain = in_order(sorted(shared, key=once_a.__getitem__), once_b)
+    if len(chain) < least:
+        return False
+    words_a, words_b, total = a["words"], b["words"], a["length"] + b["length"]
+    # each of these words but one also has a space on one side
+    known, from_a, from_b = sum(map(len, chain)) + max(0, len(chain) - 1), 0, 0
+    for to_a, to_b in [*((once_a[w], once_b[w]) for w in chain), (len(words_a), len(words_b))]:
+        if chain and to_a > from_a and to_b > from_b:
+            known += common_length(" ".join(words_a[from_a:to_a]), " ".join(words_b[from_b:to_b]))
+        from_a, from_b = to_a + 1, to_b + 1
+    if chain and not MIN_SIMILARITY - LACKING <= 2 * known / total < MIN_SIMILARITY:
+        return 2 * known >= MIN_SIMILARITY * total
+    return similarity(" ".join(words_a), " ".join(words_b)) >= MIN_SIMILARITY
 
 
 def _near_lines(one: np.void, many: np.ndarray) -> np.ndarray:
-    """Compares the texts of the lines whose marks are near and that share enough words; a group holds
-    many that are near to others only."""
-    text, words, total = one["text"], one["words"], one["length"] + many["length"]
+    """Compares the lines whose marks are near; a group holds many that are near to others only."""
     # lengths too far apart exclude the similarity
-    near = _near_marks(one["mark"], many["mark"]) & (2 * np.minimum(one["length"], many["length"]) >= MIN_SIMILARITY * total)
+    near = _near_marks(one["mark"], many["mark"]) & (
+        2 * np.minimum(one["length"], many["length"]) >= MIN_SIMILARITY * (one["length"] + many["length"]))
     for i in np.flatnonzero(near):
-        other = many[i]
-        near[i] = (len(words & other["words"]) >= SHARED_WORDS * min(len(words), len(other["words"]))
-                   and similarity(text, other["text"]) >= MIN_SIMILARITY)
+        near[i] = _similar(one, many[i])
     return near
 
 

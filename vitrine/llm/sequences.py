@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 
 
 def common_length(a: Sequence, b: Sequence) -> int:
@@ -29,3 +30,17 @@ def similarity(a: str, b: str) -> float:
     while high < short - low and a[-1 - high] == b[-1 - high]:
         high += 1
     return 2 * (low + high + common_length(a[low:len(a) - high], b[low:len(b) - high])) / total
+
+
+def in_order(items: Sequence, place: Mapping) -> list:
+    """The longest selection of ``items``, in their order, whose places ascend."""
+    ends, last, before = [], [], {}
+    for x in items:
+        at = bisect_left(ends, place[x])
+        before[x] = last[at - 1] if at else None
+        ends[at:at + 1], last[at:at + 1] = [place[x]], [x]
+    out, x = [], last[-1] if last else None
+    while x is not None:
+        out.append(x)
+        x = before[x]
+    return out[::-1]
