@@ -205,6 +205,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     def without(text: pd.Series, numbers: pd.Series) -> pd.Series:
         return pd.Series([None if t is None or n is None else _without(t, set(n)) for t, n in zip(text, numbers)], dtype=object)
 
+    # a later filter on the text would otherwise have Spark compute it twice, with twice the Python processes
+    without = without.asNondeterministic()
     touched = F.col("__dropped").isNotNull()
     return (docs.join(broadcast_if_small(dropped, 200_000), "doc_id", "left")
             .withColumn("__text", without(F.when(touched, F.col("text")), F.col("__dropped")))
