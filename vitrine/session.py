@@ -1,6 +1,6 @@
 """Session settings and the shared scratch area used to cut lineage.
 
-Iterative jobs (file-by-file loads, enrichment rounds, graph components) write
+Iterative jobs (enrichment rounds, graph components) write
 intermediate tables under the folder named by ``spark.checkpoint.dir``.  On a
 cluster that setting must point at shared storage; it is read from the session
 and never replaced when it is set.
