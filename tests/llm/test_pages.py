@@ -44,6 +44,28 @@ def test_all_that_browsers_show_is_kept():
     assert text("<svg><title>gone</title><defs><text>gone</text></defs><text>North</text><text>South</text></svg>") == "North\nSouth"
 
 
+def test_comments_hide_nothing_else():
+    text = rendering.visible_text
+    assert text("<p>a</p><!-- x --!><p>b</p>") == "a\n\nb"
+    assert text('<script>var x="<!--";</script>hello') == "hello"
+    assert text("a<!-->b<!--->c<!-- > -- > <p>gone</p> -->d<!-- open <p>gone") == "abcd"
+
+
+def test_cells_keep_their_columns():
+    text = rendering.visible_text
+    assert text("<table><tr><th rowspan=2>Year<th colspan=2>Sold<tr><td>old<td>new<tr><td>1999<td>7<td>12</table>") == (
+        "Year  Sold\n      old  new\n1999  7    12")
+    assert text("<table><tr><td colspan=3>A long title<td>x<tr><td>1<td>2<td>3<td>4</table>") == "A long title  x\n1  2  3       4"
+    assert text("<table><tr><td><td>b<tr><td colspan=x rowspan=-1>a<td colspan=99999999999>c</table>") == "   b\na  c"
+
+
+def test_list_numbers_and_dialogs():
+    text = rendering.visible_text
+    assert text("<ol start=5><li>a<li value=9>b<li>c</ol><ol start=x><li>d<ul><li>e</ul></ol>") == (
+        "5. a\n9. b\n10. c\n\n1. d\n\n   - e")
+    assert text("<dialog>gone</dialog><dialog open>shown</dialog>") == "shown"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", "a"), (3, "<b>" * 5000 + "deep" + "</b>" * 5000, "b"), (4, "plain", None), (4, "plain", None),
             (5, "<p>" + "word " * 200_000, None), (6, "<td>cell</td></table></p>&#x27;<!-- x", None)]

@@ -39,6 +39,11 @@ MAX_DEPTH = 200
 MAX_CELL = 80
 HIDDEN_STYLE = re.compile(r"(?:^|;|\*/)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
+#: A comment ends here, or with the page. The first two forms are comments without content.
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
+NUMBER = re.compile(r"\s*([+-]?\d{1,9})")
+#: The largest numbers of columns and rows that a cell may span.
+MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 
 
 class _Tree(HTMLParser):
@@ -70,6 +75,10 @@ class _Tree(HTMLParser):
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
 
+    def parse_comment(self, i, report=1):
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
     def handle_endtag(self, tag):
         self._end({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
@@ -83,7 +92,13 @@ class _Tree(HTMLParser):
 
 
 def _visible(tag: str, attributes: dict) -> bool:
-    return not (tag in INVISIBLE or "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or ""))
+    return not (tag in INVISIBLE or "hidden" in attributes or tag == "dialog" and "open" not in attributes
+                or HIDDEN_STYLE.search(attributes.get("style") or ""))
+
+
+def _number(attributes: dict, name: str, default: int) -> int:
+    found = NUMBER.match(attributes.get(name) or "")
+    return int(found[1]) if found else default
 
 
 class _Layout:
@@ -111,8 +126,8 @@ class _Layout:
         self.gap = 0
 
 
-def _lay_out(children: list, out: _Layout, raw: bool = False, ordered: bool = False) -> None:
-    number = 0
+def _lay_out(children: list, out: _Layout, raw: bool = False, number: int | None = None) -> None:
+    """``number`` is that of the next list item, or None where items have bullets."""
     for child in children:
         if isinstance(child, str):
             if raw:
@@ -136,9 +151,11 @@ def _lay_out(children: list, out: _Layout, raw: bool = False, ordered: bool = Fa
             out.text(attributes.get("alt") or "")
         elif tag == "li":
             out.end_line()
-            number += 1
             lines = _lines(inner)
-            mark = f"{number}. " if ordered else "- "
+            mark = "- "
+            if number is not None:
+                number = _number(attributes, "value", number)
+                mark, number = f"{number}. ", number + 1
             if lines:
                 out.add([mark + lines[0]] + [(" " * len(mark) + line).rstrip() for line in lines[1:]])
         elif tag == "table":
@@ -153,10 +170,10 @@ def _lay_out(children: list, out: _Layout, raw: bool = False, ordered: bool = Fa
             out.end_line()
         elif tag in BLOCKS:
             out.end_line(int(tag in SPACED))
-            _lay_out(inner, out, raw or tag == "pre", tag == "ol")
+            _lay_out(inner, out, raw or tag == "pre", _number(attributes, "start", 1) if tag == "ol" else None)
             out.end_line(int(tag in SPACED))
         else:
-            _lay_out(inner, out, raw, ordered)
+            _lay_out(inner, out, raw, number)
 
 
 def _lines(children: list) -> list[str]:
@@ -176,25 +193,59 @@ def _table(children: list, out: _Layout) -> list[str]:
                 waiting += reversed(node[2])
                 continue
             if node[0] == "tr":
-                rows.append([_lines(cell[2]) for cell in node[2] if isinstance(cell, list) and _visible(cell[0], cell[1])])
+                rows.append([cell for cell in node[2] if isinstance(cell, list) and _visible(cell[0], cell[1])])
                 continue
         _lay_out([node], out)
     out.end_line()
-    widths = [min(MAX_CELL, max((len(line) for row in rows if i < len(row) for line in row[i]), default=0))
-              for i in range(max(map(len, rows), default=0))]
+    placed = _place_cells(rows)
+    starts = _column_starts(placed)
     lines = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(width)
-                                   for cell, width in zip(row, widths)).rstrip())
+    for row in placed:
+        for k in range(max((len(text) for _, _, text in row), default=0)):
+            line = ""
+            for column, _, text in row:
+                if k < len(text):
+                    line = (line + "  " if line else "").ljust(starts[column]) + text[k]
+            lines.append(line.rstrip())
     return lines
 
 
+def _place_cells(rows: list[list]) -> list[list[tuple[int, int, list[str]]]]:
+    """``(column, columns, lines)`` of every cell, beside those that reach down from earlier rows."""
+    placed, taken = [], {}
+    for row in rows:
+        column, cells, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for _, attributes, inner in row:
+            while column in taken:
+                column += 1
+            width, height = (min(most, max(1, _number(attributes, name, 1))) for name, most in MAX_SPANS.items())
+            cells.append((column, width, _lines(inner)))
+            if height > 1:
+                below.update(dict.fromkeys(range(column, column + width), height - 1))
+            column += width
+        placed.append(cells)
+        taken = below
+    return placed
+
+
+def _column_starts(placed: list[list[tuple[int, int, list[str]]]]) -> dict[int, int]:
+    """Where each column that has cells begins. A cell over several columns widens the last if they are too narrow."""
+    widths = dict.fromkeys(sorted({column for row in placed for column, _, _ in row}), 0)
+    for column, span, text in sorted((cell for row in placed for cell in row), key=lambda cell: cell[1]):
+        covered = [column] if span == 1 else [c for c in range(column, column + span) if c in widths]
+        lacking = min(MAX_CELL, max(map(len, text), default=0)) - sum(widths[c] + 2 for c in covered) + 2
+        widths[covered[-1]] += max(0, lacking)
+    starts, at = {}, 0
+    for column, width in widths.items():
+        starts[column] = at
+        at += width + 2
+    return starts
+
+
 def visible_text(html: str | None) -> str:
     """All visible text of one page; null and markup without text give an empty string."""
-    html = html or ""
     tree = _Tree()
-    tree.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)
+    tree.feed(html or "")
     tree.close()
     return "\n".join(_lines([tree.root]))
 
