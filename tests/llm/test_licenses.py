@@ -36,3 +36,34 @@ def test_every_full_text_is_found_with_any_holder_and_line_breaks(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
     assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
+def test_headers_identifiers_titles_and_holders(spark):
+    texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    apache = """# Copyright 2020 Some Company
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gnu = """/* Copyright (C) 2020 Some Company
+ *
+ * This program is free software: you can redistribute it and/or modify it
+ * under the terms of the GNU General Public License as published by the Free
+ * Software Foundation, either version 3 of the License, or (at your option)
+ * any later version.
+ */
+int main;"""
+    mit = MIT.partition("\n")[2]
+    bsd = texts["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder nor", "Some Company, Inc. nor").replace("<organization>", "Some Company")
+    assert named != bsd
+    rows = [(apache, None, ["Apache-2.0"]), (gnu, None, ["GPL-3.0"]), ("x\n// SPDX-License-Identifier: MIT\ny", None, ["MIT"]),
+            ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0", ["GPL-2.0"]), ("The MIT License (MIT)\n" + mit, "MIT", []),
+            (named, "BSD-3-Clause", []), ("Neither the name of the ship nor the names of\nits sailors", None, []), ("\n\n \n", None, [])]
+    docs = spark.createDataFrame([(i, row[0]) for i, row in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["license"], r["notices"]) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    # a license file may also hold a paragraph that is a notice
+    assert [got[i] for i in range(len(rows))] == [row[1:] for row in rows]
