@@ -32,3 +32,18 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in rows} - {d for d, _ in got}
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_leaks_are_found_whatever_the_size_of_the_corpus(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghiklmnoprst") for _ in range(6))
+    item = [w for _ in range(7) for w in ("the", word())] + ["end"]
+    replaced = list(item)
+    replaced[3], replaced[9] = word(), word()
+    # items stand amid words that no other document holds
+    texts = [" ".join([word() for _ in range(40)] + part + [word() for _ in range(40)]) for part in (item, replaced, [])]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    filler = spark.range(10, 20_010).selectExpr("id as doc_id", "concat('the end ', id) as text")
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    for corpus in (docs, docs.union(filler)):
+        assert sorted((r["doc_id"], round(r["common"], 2)) for r in decontamination.find_leaks(corpus, bench).collect()) == [(0, 1.0), (1, 0.87)]

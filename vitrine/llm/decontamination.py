@@ -4,7 +4,7 @@ Documents and items are cut into passages of ``PASSAGE_WORDS`` words.  A randomi
 singular value decomposition of the TF-IDF matrix of all passages gives a latent space in
 which every passage is compared with every item passage by cosine.  Candidates are then
 read in full: most of the item's words must appear in the same order, and most of its
-rarest words, which carry what it asks and answers, must be there.
+rarest words, which carry what it asks and answers, must be there unless nearly all words are.
 
 The terms are the words of the benchmark; all other words only count towards the length of
 a passage.  So the latent space grows with the benchmark, not with the corpus.
@@ -30,6 +30,11 @@ MIN_COSINE = 0.4
 MIN_SHARE = 0.4
 MIN_COMMON = 0.7
 MIN_RARE = 0.7
+#: With this share of its words in order an item is there even if its rarest words were replaced.
+NEARLY_ALL = 0.85
+#: Any word outside the benchmark weighs as much as the benchmark's word at this quantile. A weight of its own would
+#: grow with the number of documents, and passages that hold more than an item would be set aside in a large corpus.
+OTHER_QUANTILE = 0.9
 
 
 @dataclass
@@ -112,8 +117,8 @@ def read_benchmark(docs: DataFrame, items: DataFrame) -> Benchmark:
     n = np.zeros(len(benchmark.terms) + 1)
     for r in docs.select("text").mapInArrow(holding, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         n[r["term"]] = r["n"]
-    held = np.append(n[:-1], 1)
-    benchmark.weights = np.log((n[-1] + 1) / np.minimum(held + 0.5, n[-1] + 0.5)) + 0.01
+    weights = np.log((n[-1] + 1) / np.minimum(n[:-1] + 0.5, n[-1] + 0.5)) + 0.01
+    benchmark.weights = np.append(weights, np.quantile(weights[benchmark.term_at(np.concatenate(words))], OTHER_QUANTILE))
     return benchmark
 
 
@@ -177,7 +182,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.sparkSession.createDataFrame([], schema)
     basis = latent_space(docs, benchmark)
     item_words = [w.tolist() for w in benchmark.words]
-    rare = []
+    distinct, rare = [set(words) for words in item_words], []
     for words in benchmark.words:
         weight = benchmark.weights[benchmark.term_at(words)]
         rare.append(set(words[weight >= np.quantile(weight, 0.67)].tolist()))
@@ -207,9 +212,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                         lo, hi = max(words.offsets[owner], b[p] - size), min(words.offsets[owner + 1], e[p] + size)
                         if found.get((owner, i), 0) < 1:
                             part = words.hashes[lo:hi].tolist()
-                            if len(rare[i] & set(part)) >= MIN_RARE * len(rare[i]):
+                            there = distinct[i] & set(part)
+                            answered = len(rare[i] & there) >= MIN_RARE * len(rare[i])
+                            # each word that is missing is missing from the common subsequence too
+                            if answered or size - len(distinct[i]) + len(there) >= NEARLY_ALL * size:
                                 common = common_length(item_words[i], part) / size
-                                if common >= MIN_COMMON:
+                                if common >= (MIN_COMMON if answered else NEARLY_ALL):
                                     found[owner, i] = max(common, found.get((owner, i), 0))
                 ids = batch.column("doc_id")
                 rows += [(ids[first + o].as_py(), benchmark.ids[i], c) for (o, i), c in found.items()]
