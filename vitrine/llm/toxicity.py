@@ -24,7 +24,10 @@ from vitrine.session import materialize
 SAMPLE_TEXTS = 15_000
 WINDOW_WORDS = 40
 GRAM_BYTES = 5
-TOXIC_BYTES = 700
+#: A typical word belongs in the toxic dictionary if at least this share of the toxic texts hold it.
+WORD_SHARE = 0.03
+#: How many times less often ordinary texts hold what is typical of toxic ones.
+TIMES_RARER = 20
 ORDINARY_BYTES = 120
 #: Every window begins with these bytes, which both dictionaries hold. Without them zstandard stores
 #: a window as it is when little can be saved, and a single match would not show.
@@ -45,8 +48,8 @@ def train_dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes
     """Contents of the ordinary and the toxic dictionary.
 
     A word is typical when it holds a piece that at least 1.5 % of the toxic texts have and
-    ordinary ones have four times less often. The most widespread typical words are kept,
-    three times over, as zstandard indexes every third position of a dictionary only.
+    ordinary ones have far less often. All typical words that are common enough in toxic
+    texts are kept, three times over, as zstandard indexes every third position of a dictionary only.
     """
     seen = [Counter(), Counter()]
     pieces = [Counter(), Counter()]
@@ -56,10 +59,13 @@ def train_dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes
         seen[label].update(words)
         pieces[label].update(set().union(*map(_grams, words)))
         size[label] += 1
-    typical = {p for p, n in pieces[1].items() if n >= max(3, 0.015 * size[1])
-               and n * max(1, size[0]) >= 4 * size[1] * (pieces[0][p] + 0.5)}
-    chosen = sorted((w for w, n in seen[1].items() if n >= 2 and _grams(w) & typical), key=lambda w: (-seen[1][w], w))
-    marked = b" ".join([b"", *chosen])[:TOXIC_BYTES] + b" "
+
+    def typical(found: list[Counter], least: float) -> set[bytes]:
+        return {x for x, n in found[1].items() if n >= least and n * max(1, size[0]) >= TIMES_RARER * size[1] * (found[0][x] + 0.5)}
+
+    marks = typical(pieces, max(3, 0.015 * size[1]))
+    chosen = sorted((w for w in typical(seen, max(2, WORD_SHARE * size[1])) if _grams(w) & marks), key=lambda w: (-seen[1][w], w))
+    marked = b" ".join([b"", *chosen]) + b" "
     marked += b" " * ((1 - len(marked)) % 3)
     ordinary = b" ".join(w for w, _ in sorted(seen[0].items(), key=lambda x: (-x[1], x[0]))[:200])[:ORDINARY_BYTES]
     return ordinary + OPENING, marked * 3 + ordinary + OPENING
@@ -68,7 +74,8 @@ def train_dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # the fast strategy with a target length stores literals as they are, so lengths differ by matches alone
     settings = zstandard.ZstdCompressionParameters(
-        window_log=13, hash_log=14, chain_log=14, search_log=1, min_match=5, target_length=1, strategy=zstandard.STRATEGY_FAST,
+        window_log=max(13, len(content).bit_length() + 1), hash_log=14, chain_log=14, search_log=1, min_match=5, target_length=1,
+        strategy=zstandard.STRATEGY_FAST,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_dict_id=0, write_checksum=0)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
