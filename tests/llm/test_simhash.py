@@ -83,3 +83,10 @@ def test_large_buckets_lose_no_connection(spark, monkeypatch, block, pair):
     links = buckets.bucket_links(keyed, lambda x, many: abs(many - x) <= 4, pair).collect()
     want = components(items, [(a, b) for a, b in combinations(items, 2) if a % 2 == b % 2 and abs(items[a] - items[b]) <= 4])
     assert components(items, [(r["src"], r["dst"]) for r in links]) == want
+
+
+def test_keyed_rows_are_not_broadcast(spark, capsys):
+    keyed = spark.range(1000).selectExpr("explode(sequence(0L, 49L)) as key", "id", "id as item")
+    buckets.bucket_links(keyed, lambda one, many: many == one).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -82,7 +82,8 @@ def _search(keyed: DataFrame, near_pair: Callable[[F.Column, F.Column], F.Column
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    large = (keyed.join(shared.filter("n > 2" if near_pair else "n > 1").select("key", blocks.alias("blocks")), "key")
+    # Spark takes the keyed rows for as small as the table they are made from and would send all of them to the driver
+    large = (keyed.hint("merge").join(shared.filter("n > 2" if near_pair else "n > 1").select("key", blocks.alias("blocks")), "key")
              .withColumn("own", own).withColumn("other", other)
              # one block is searched alone; of several, each is searched together with each other one
              .filter("blocks = 1 or own != other")
