@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.museum.fields import CSV_HEADER_MAP, CSV_ID_HEADER
+from vitrine.sources.landing import file_heads
 
 # Options that keep every cell exactly as written: quoted multi-line cells, doubled
 # quotes, leading and trailing spaces; an empty cell reads as null.
@@ -34,9 +35,8 @@ def read_wide_csv(spark: SparkSession, path: str, header_map: Sequence[tuple[str
 
 def header_lines(spark: SparkSession, path: str, prefix_bytes: int = 65536) -> DataFrame:
     """The first line of each file under ``path`` (read from its first bytes)."""
-    files = spark.read.format("binaryFile").load(path)
-    head = F.split(F.decode(F.substring(F.col("content"), 1, prefix_bytes), "UTF-8"), "\r?\n", 2)
-    return files.select(F.col("path").alias("file"), F.regexp_replace(head[0], "^﻿", "").alias("header"))
+    head = F.split(F.col("head"), "\r?\n", 2)
+    return file_heads(spark, path, prefix_bytes).select(F.col("path").alias("file"), F.regexp_replace(head[0], "^﻿", "").alias("header"))
 
 
 def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
