@@ -36,9 +36,7 @@ def validate_source_files(spark: SparkSession, folder: str, expected: Sequence[s
     """Verdict per expected file name, first match wins: 'missing', 'lfs_pointer',
     'too_small' (under ``min_bytes``), 'no_id_header' (``header_token`` not in the
     first line), else 'ok'; with the size found."""
-    files = spark.read.format("binaryFile").load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("size_bytes"),
-        F.decode(F.substring(F.col("content"), 1, prefix_bytes), "UTF-8").alias("__head"))
+    files = file_heads(spark, folder, prefix_bytes).select("file_name", "size_bytes", F.col("head").alias("__head"))
     wanted = spark.createDataFrame([(n,) for n in expected], "file_name string")
     j = wanted.join(files, on="file_name", how="left")
     first_line = F.split(F.col("__head"), "\r?\n", 2)[0]
