@@ -1,7 +1,10 @@
 import random
-from itertools import product
+from itertools import combinations, product
 
-from vitrine.llm import lines, sequences
+import numpy as np
+
+from vitrine.llm import buckets, lines, sequences
+from vitrine.llm.buckets import near_groups
 
 
 def test_similarity():
@@ -47,6 +50,8 @@ def test_a_line_is_marked_alike_whatever_surrounds_it(spark):
     docs = spark.createDataFrame([(1, f"before it\n{shared}\nafter it"), (2, shared)], "doc_id long, text string").coalesce(1)
     marks = {r["mark"] for r in lines.line_marks(docs).collect() if r["words"] == 9}
     assert len(marks) == 1
+    apart = [r for i in (1, 2) for r in lines.line_marks(docs.filter(f"doc_id = {i}")).collect() if r["words"] == 9]
+    assert len(apart) == 2 and apart[0]["keys"] == apart[1]["keys"]
 
 
 def test_single_pairs_of_near_lines_are_found(spark):
@@ -66,3 +71,29 @@ def test_single_pairs_of_near_lines_are_found(spark):
     for size in (5, 10, 20, 40):
         of_size = {i for i, n in near.items() if n == size}
         assert len(of_size) > 30 and len(of_size & removed) >= 0.95 * len(of_size), (size, len(of_size), len(of_size & removed))
+
+
+def test_lines_that_share_only_a_passage_are_not_compared_one_by_one(monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(8)) for _ in range(n)]
+    passage = words(10)
+    texts = [" ".join(words(10) + passage + words(10)) for _ in range(200)]
+    texts += [texts[0] + " end", texts[50].replace(passage[0], "other")]
+    group = lines._line_items(np.array([{"text": t, "mark": 0} for t in texts], object))
+    similar, compared = lines._similar, []
+    monkeypatch.setattr(lines, "_similar", lambda *pair: compared.append(pair) or similar(*pair))
+    assert near_groups(np.arange(len(texts)), group, lines._near_lines) == [[0, 200], [50, 201]]
+    # of 20,301 pairs; the last few lines of a group are compared one by one
+    assert len(compared) <= 2 + sum(range(lines.FEW_LINES + 1))
+
+
+def test_buckets_beyond_a_block_lose_no_group(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(key, 1000 * key + i, 1000 * rng.randrange(size)) for key, size in enumerate((1, 2, 3, 9, 10, 11, 19, 45)) for i in range(size)]
+    expected = {frozenset((a, b)) for k, a, x in rows for j, b, y in rows if k == j and a < b and x == y}
+    monkeypatch.setattr(buckets, "BLOCK", 10)
+    keyed = spark.createDataFrame(rows, "key int, id long, item long").repartition(4)
+    search = buckets.bucket_groups(keyed, lambda one, many: many == one)
+    found = [r["ids"] for r in search.collect()]
+    assert {frozenset(pair) for ids in found for pair in combinations(ids, 2)} == expected
+    assert all(ids == sorted(ids) for ids in found)
