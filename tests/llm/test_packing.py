@@ -90,3 +90,24 @@ def test_words_keep_their_ids_when_others_are_forgotten(monkeypatch):
         words = ["common", "often", *(f"w{rng.randrange(10**6)}" for _ in range(5)), "", "common"]
         assert table.look_up(words)[0].tolist() == [i for w in words for i in (len(w), *map(ord, w))]
     assert asked.count("common") == asked.count("often") == 1 and len(table._places) < 70
+
+
+def test_words_are_encoded_as_one_text(tokenizer_file):
+    tokenizer, asked = Tokenizer.from_file(tokenizer_file), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **settings):
+            asked.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **settings)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    encode = packing.word_encoder(Counting())
+    single = lambda words: [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    words = [f"{a}{b}" for a in ("Wörter", "ΑΣ", "日本語", "ab", "É") for b in ("", ",", "?!", "$$$")]
+    assert encode(words) == single(words) and asked == [1, 0]
+    # the last letters are written as several characters, so parts can't be counted
+    mixed = [*words, "don't", "a,b", "12,5", "", "!", "…", "x…", "é", "<|endoftext|>", "İ", "क़a"]
+    assert encode(mixed) == single(mixed)
+    assert encode(mixed[:-2]) == single(mixed[:-2]) and encode([""]) == [[]] and encode(["!"]) == single(["!"])

@@ -14,25 +14,59 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm.tokens import WordTable, sections
+from vitrine.llm.tokens import Encode, WordTable, load_tokenizer, sections
 from vitrine.operators.rank import global_rank
 from vitrine.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END = 0
+#: Signs after a word that tokenizers cut off as a part of its own.
+SIGNS = "!\"#$%&()*+,-./:;=?@"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def word_encoder(tokenizer: Tokenizer) -> Encode:
+    """The ids of each word, for tokenizers that drop white space.
+
+    A vocabulary that marks the ends of parts lets words be encoded as one text, which takes about half the
+    time, and told apart by counting: letters are one part, signs after them another. If the count differs,
+    as when a letter is written as two characters, and for all other words, each is encoded on its own.
+    """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_part = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends_part[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        parts = [1 if w.isalpha() else 2 if w.rstrip(SIGNS).isalpha() else 0 for w in words]
+        plain = [w for w, n in zip(words, parts) if n]
+        if not suffix or not plain:
+            return encode(words)
+        [ids] = encode([" ".join(plain)])
+        ends = np.flatnonzero(ends_part[ids]) + 1
+        last = np.cumsum([n for n in parts if n])
+        if len(ends) != last[-1]:
+            return encode(words)
+        found = (ids[start:end] for start, end in pairwise([0, *ends[last - 1].tolist()]))
+        others = iter(encode([w for w, n in zip(words, parts) if not n]))
+        return [next(found if n else others) for n in parts]
+
+    return encode_words
+
+
 @lru_cache(maxsize=4)
 def _words_of(tokenizer_file: str) -> WordTable:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordTable(word_encoder(load_tokenizer(tokenizer_file)))
 
 
 def document_ids(tokenizer_file: str, text: str) -> Iterator[np.ndarray]:

@@ -7,10 +7,12 @@ together from them.  The caller cuts texts only where its tokenizer starts afres
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
+from tokenizers import Tokenizer
 
 #: Remembered words; beyond it a task forgets those that it met only once.
 MAX_WORDS = 1 << 20
@@ -18,6 +20,12 @@ SECTION_CHARS = 1 << 20
 Encode = Callable[[list[str]], list[list[int]]]
 
 
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file, for use in a task. A task has one core, which threads would only contend for."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(path)
+
+
 class _Rows:
     """Runs of ids, one for each word; the arrays double when they are full."""
 
