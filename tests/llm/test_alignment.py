@@ -91,3 +91,17 @@ def test_common_ends_whatever_the_pieces():
         for steps in (1, 2, 3, 7, 1000):
             at_a, at_b = alignment.common_ends(a, b, steps)
             assert a[at_a].tolist() == b[at_b].tolist() == np.intersect1d(a, b).tolist()
+
+
+def test_words_are_encoded_as_one_text():
+    asked = []
+
+    def encode(texts):
+        asked.append(len(texts))
+        return [[*f" {t}".replace("?", "").encode()] for t in texts]
+
+    words = ["ab", "é", "x  y", "日本"]
+    found = alignment.word_encoder(encode, [bytes([i]) for i in range(256)])
+    assert found(words) == [[*f" {w}".encode()] for w in words] and asked == [1]
+    assert found([" c", *words, "d\n", ""]) == [[*f" {w}".encode()] for w in (" c", *words, "d\n", "")] and asked == [1, 1, 3]
+    assert found(["a", "b?", "c"]) == [[*b" a"], [-1], [*b" c"]]

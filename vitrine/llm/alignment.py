@@ -20,17 +20,16 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
 from vitrine.llm.storage import map_array, write_array
-from vitrine.llm.tokens import WordTable, sections
+from vitrine.llm.tokens import Encode, WordTable, load_tokenizer, sections
 from vitrine.session import materialize, scratch_path
 
 #: Ends merged in one piece.
@@ -108,14 +107,39 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _faithful(words: list[str], found: list[list[int]], tokens: list[bytes]) -> list[list[int]]:
-    """The ids of each word with a space before it; -1 where the tokens do not make up its bytes."""
+def word_encoder(encode: Encode, tokens: list[bytes]) -> Encode:
+    """The ids of each word with a space before it; -1 where the tokens do not make up its bytes.
+
+    ``encode`` gives whole texts, with a space before each, their ids. Since it starts afresh between words,
+    they are encoded as one text and told apart by their bytes. Words that begin or end with white space, and
+    all if the bytes differ, are encoded one by one.
+    """
+    lengths = np.array([*map(len, tokens)])
+
     def spelled(ids: Iterable[int]) -> bytes:
         return b"".join(map(tokens.__getitem__, ids))
 
-    if spelled(chain.from_iterable(found)) == "".join(f" {w}" for w in words).encode():
-        return found
-    return [ids if spelled(ids) == f" {w}".encode() else [-1] for w, ids in zip(words, found)]
+    def one_by_one(words: list[str]) -> list[list[int]]:
+        return [ids if spelled(ids) == f" {w}".encode() else [-1] for w, ids in zip(words, encode(words))] if words else []
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        plain = [w for w in words if w and w == w.strip()]
+        if len(plain) < len(words):
+            others = [w for w in words if not w or w != w.strip()]
+            found = dict(zip([*plain, *others], [*encode_words(plain), *one_by_one(others)]))
+            return [found[w] for w in words]
+        if not words:
+            return []
+        text = " ".join(words)
+        [ids] = encode([text])
+        if spelled(ids) == f" {text}".encode():
+            reached, ends = np.cumsum(lengths[ids]), np.cumsum([len(w.encode()) + 1 for w in words])
+            last = np.searchsorted(reached, ends)
+            if (reached[last] == ends).all():
+                return [ids[start:end] for start, end in pairwise([0, *(last + 1).tolist()])]
+        return one_by_one(words)
+
+    return encode_words
 
 
 @dataclass
@@ -164,7 +188,7 @@ def _texts(size: int, last: str) -> np.ndarray:
 @lru_cache(maxsize=2)
 def load_aligner(byte_level_file: str, pieces_file: str) -> Aligner:
     """An aligner of the two vocabularies; special tokens in a text are ordinary text."""
-    tokenizer = Tokenizer.from_file(byte_level_file)
+    tokenizer = load_tokenizer(byte_level_file)
     tokenizer.encode_special_tokens = True
     model = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
     value = _byte_of_char()
@@ -172,13 +196,13 @@ def load_aligner(byte_level_file: str, pieces_file: str) -> Aligner:
     tokens_b = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
                 for i in range(model.get_piece_size())]
 
-    def encode_a(words: list[str]) -> list[list[int]]:
-        return _faithful(words, [e.ids for e in tokenizer.encode_batch([f" {w}" for w in words], add_special_tokens=False)], tokens_a)
+    def encode_a(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
 
-    def encode_b(words: list[str]) -> list[list[int]]:  # the model adds the leading space itself
-        return _faithful(words, model.encode(words, num_threads=1), tokens_b)
+    def encode_b(texts: list[str]) -> list[list[int]]:  # the model adds the leading space itself
+        return model.encode(texts, num_threads=1)
 
-    return Aligner(WordTable(encode_a, encode_b), *(np.array([*map(len, t)]) for t in (tokens_a, tokens_b)),
+    return Aligner(WordTable(word_encoder(encode_a, tokens_a), word_encoder(encode_b, tokens_b)), *(np.array([*map(len, t)]) for t in (tokens_a, tokens_b)),
                    _texts(len(tokens_a), "|"), _texts(len(tokens_b), ";"))
 
 
