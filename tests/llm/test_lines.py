@@ -13,6 +13,15 @@ def test_similarity():
     assert sequences.similarity("", "") == 1 and sequences.similarity("a", "") == 0
 
 
+def test_one_text_is_compared_with_many_at_once(monkeypatch):
+    rng = random.Random(2)
+    text = lambda: "".join(rng.choice("abcdé\U0001F600") for _ in range(rng.randint(0, 90)))
+    for i in range(200):
+        monkeypatch.setattr(sequences, "SIDE_BY_SIDE", (1 << 18, 100)[i % 2])
+        one, many = text(), [text() for _ in range(rng.randint(1, 9))]
+        assert sequences.common_lengths(one, many).tolist() == [sequences.common_length(one, other) for other in many]
+
+
 def test_longest_selection_in_order():
     rng = random.Random(1)
     for _ in range(200):
@@ -87,6 +96,22 @@ def test_lines_that_share_only_a_passage_are_not_compared_one_by_one(monkeypatch
     assert len(compared) <= 2 + sum(range(lines.FEW_LINES + 1))
 
 
+def test_lines_that_share_most_of_their_words_are_compared_at_once(monkeypatch):
+    rng = random.Random(7)
+    words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
+    passage = words(14)
+    texts = [" ".join(words(5) + passage + words(5)) for _ in range(60)]
+    texts += [texts[0] + " end", texts[30].replace(passage[0], "other")]
+    near = {(a, b) for a, b in combinations(range(len(texts)), 2) if sequences.similarity(texts[a], texts[b]) >= 0.8}
+    group = lines._line_items(np.array([{"text": t, "mark": 0} for t in texts], object))
+    similar, compared = lines._similar, []
+    monkeypatch.setattr(lines, "_similar", lambda *pair: compared.append(pair) or similar(*pair))
+    assert near == {(0, 60), (30, 61)}
+    assert near_groups(np.arange(len(texts)), group, lines._near_lines) == [[0, 60], [30, 61]]
+    # of 1,891 pairs
+    assert len(compared) <= sum(range(lines.FEW_LINES + 1))
+
+
 def test_buckets_beyond_a_block_lose_no_group(spark, monkeypatch):
     rng = random.Random(6)
     rows = [(key, 1000 * key + i, 1000 * rng.randrange(size)) for key, size in enumerate((1, 2, 3, 9, 10, 11, 19, 45)) for i in range(size)]
